@@ -78,11 +78,13 @@ def _bird_totals(all_birds: DataFrame) -> DataFrame:
     )
 
 
-_BIRD_RANK_ORDER = [
-    F.col("total_count").desc_nulls_last(),
-    F.col("country").asc_nulls_last(),
-    F.col("bird_name").asc_nulls_last(),
-]
+def _bird_rank_order() -> list[Column]:
+    """Within a region: largest total first, then country and name, NULLs last."""
+    return [
+        F.col("total_count").desc_nulls_last(),
+        F.col("country").asc_nulls_last(),
+        F.col("bird_name").asc_nulls_last(),
+    ]
 
 
 def regional_birds(
@@ -90,12 +92,12 @@ def regional_birds(
 ) -> DataFrame:
     """Top n birds per listed region, ranked within region alone (not country)."""
     totals = _bird_totals(all_birds.where(F.col("region").isin(*regions)))
-    return top_n_per_group(totals, ["region"], _BIRD_RANK_ORDER, n).drop("rank")
+    return top_n_per_group(totals, ["region"], _bird_rank_order(), n).drop("rank")
 
 
 def regional_top_birds_all_regions(all_birds: DataFrame, n: int = 5) -> DataFrame:
     """Top n birds in every region, null region included, with their rank."""
-    return top_n_per_group(_bird_totals(all_birds), ["region"], _BIRD_RANK_ORDER, n)
+    return top_n_per_group(_bird_totals(all_birds), ["region"], _bird_rank_order(), n)
 
 
 def all_birds_preview(all_birds: DataFrame, n: int = 600) -> DataFrame:
