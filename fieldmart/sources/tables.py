@@ -58,7 +58,7 @@ class TableStore:
         return f"`{self.database}`.`{_check_name(name)}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(_check_name(name), self.database)
+        return self.spark.catalog.tableExists(f"{self.database}.{_check_name(name)}")
 
     def table(self, name: str) -> DataFrame:
         return self.spark.table(self.qualified(name))
