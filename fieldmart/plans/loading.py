@@ -147,11 +147,16 @@ def run_copy_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_events_incremental_replication(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """One incremental run from the events source into ``public_events_incremental``."""
+    """Incremental runs from the events source into a new target table of this run.
+
+    The first run copies every row; the second finds nothing above the high-water mark
+    and adds nothing.  Later runs against the grown source reuse the same target name.
+    """
     source = inputs.read_input(spark, tables_dir, inputs.EVENTS)
-    return incremental_by_key(
-        TableStore(spark), source, "public_events_incremental", "event_id", "public.events"
-    )
+    store = TableStore(spark)
+    target = f"public_events_incremental_{new_run_id()}"
+    incremental_by_key(store, source, target, "event_id", "public.events")
+    return incremental_by_key(store, source, target, "event_id", "public.events")
 
 
 def run_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -101,8 +101,14 @@ def run_ticket_age_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def run_tickets_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the replicated tickets snapshot into the keyed table ``tickets_current``."""
-    return upsert_tickets(TableStore(spark), "tickets_current", _tickets(spark, tables_dir))
+    """Merge the tickets snapshot into a new keyed table of this run.
+
+    Later snapshots are merged with ``upsert_tickets`` into the same table name.
+    """
+    from fieldmart.session import new_run_id
+
+    table = f"tickets_current_{new_run_id()}"
+    return upsert_tickets(TableStore(spark), table, _tickets(spark, tables_dir))
 
 
 # -- reference SQL (DuckDB dialect), used as test oracles ---------------------------
