@@ -69,7 +69,7 @@ def features(birds: DataFrame) -> DataFrame:
     )
 
 
-def validity_pipeline(max_categories: int = 1024) -> Pipeline:
+def validity_estimator(max_categories: int = 1024) -> Pipeline:
     indexers = [
         StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
     ]
@@ -87,7 +87,7 @@ def train_and_score(birds: DataFrame, model_root: str) -> ValidityResult:
     """Fit on labelled, not held-out rows; score every row; save the fitted pipeline."""
     data = features(birds).cache()
     train = data.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    model = validity_pipeline().fit(train)
+    model = validity_estimator().fit(train)
     path = f"{model_root.rstrip('/')}/validity_model/{new_run_id()}"
     model.write().save(path)
     scored = model.transform(data)
