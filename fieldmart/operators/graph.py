@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from fieldmart.session import checkpoint_root
 
 
-def _cut(df: DataFrame) -> DataFrame:
+def checkpointed(df: DataFrame) -> DataFrame:
+    """``df`` written to the session's checkpoint folder, with its lineage cut."""
     checkpoint_root(df.sparkSession)
     return df.checkpoint(eager=True)
 
@@ -35,7 +36,7 @@ def follow_to_root(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     linked = nodes.join(ids, nodes["parent"] == ids["_pid"], "left").select(
         "id", F.when(F.col("_pid").isNotNull(), F.col("parent")).alias("parent")
     )
-    state = _cut(
+    state = checkpointed(
         linked.select(
             "id",
             F.coalesce("parent", "id").alias("ptr"),
@@ -60,7 +61,7 @@ def follow_to_root(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
             (F.col("s.dist") + F.col("_tdist")).alias("dist"),
             F.col("_tdone").alias("done"),
         )
-        state = _cut(state.where(F.col("done")).unionByName(jumped))
+        state = checkpointed(state.where(F.col("done")).unionByName(jumped))
         still = state.where(~F.col("done")).count()
         if still == pending:
             # Every node still unresolved is caught in a cycle: nothing moved closer.
@@ -82,8 +83,8 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).where(F.col("src") != F.col("dst"))
-    both = _cut(both.distinct())
-    labels = _cut(nodes.select("node").distinct().withColumn("label", F.col("node")))
+    both = checkpointed(both.distinct())
+    labels = checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")))
     for _ in range(max_rounds):
         offers = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label")
@@ -94,7 +95,7 @@ def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 2
         shortcut = best.join(hop, best["label"] == hop["_n"], "left").select(
             "node", F.least(F.col("label"), F.coalesce(F.col("_l"), F.col("label"))).alias("label")
         )
-        shortcut = _cut(shortcut)
+        shortcut = checkpointed(shortcut)
         changed = (
             shortcut.alias("a")
             .join(labels.alias("b"), "node")

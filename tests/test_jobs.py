@@ -73,9 +73,8 @@ def test_approx_top_hashtags_bounds(spark):
     assert all(abs(got[t] - exact[t]) <= 0.001 * total for t in got)
 
 
-def test_site_clusters_match_brute_force(spark):
-    birds = models.read_birds(spark, tables_dir(SCALE))
-    pos = {r.loc_id: (r.lat, r.lon) for r in site_clusters.site_positions(birds).collect()}
+def _clusters_by_brute_force(pos: dict, d_km: float) -> dict:
+    """Cluster id and size of every site, comparing every pair of placed sites."""
     ids = sorted(pos)
     parent = {i: i for i in ids}
 
@@ -94,16 +93,40 @@ def test_site_clusters_match_brute_force(spark):
     placed = [i for i in ids if pos[i][0] is not None]
     for x in range(len(placed)):
         for y in range(x + 1, len(placed)):
-            if dist(pos[placed[x]], pos[placed[y]]) <= 1.0:
+            if dist(pos[placed[x]], pos[placed[y]]) <= d_km:
                 ra, rb = find(placed[x]), find(placed[y])
                 if ra != rb:
                     parent[max(ra, rb)] = min(ra, rb)
     members = {}
     for i in ids:
         members.setdefault(find(i), []).append(i)
-    expected = {i: (min(members[find(i)]), len(members[find(i)])) for i in ids}
-    got = {r.loc_id: (r.cluster_id, r.cluster_size) for r in site_clusters.site_proximity_clusters(birds).collect()}
-    assert got == expected
+    return {i: (min(members[find(i)]), len(members[find(i)])) for i in ids}
+
+
+@pytest.mark.parametrize("max_pairs", [1024, 1])
+def test_site_clusters_match_brute_force(spark, max_pairs):
+    birds = models.read_birds(spark, tables_dir(SCALE))
+    pos = {r.loc_id: (r.lat, r.lon) for r in site_clusters.site_positions(birds).collect()}
+    got = site_clusters.site_proximity_clusters(birds, max_pairs=max_pairs)
+    assert {r.loc_id: (r.cluster_id, r.cluster_size) for r in got.collect()} == _clusters_by_brute_force(pos, 1.0)
+
+
+def test_site_clusters_split_crowded_cells(spark):
+    # Made-up sites: two dense lattices on either side of a 1 km gap, a chain that
+    # bridges it at one spot only, some strays, and a site with no position.
+    rows = []
+    for i in range(12):
+        for j in range(12):
+            rows.append((f"L{i:02d}{j:02d}", 45.0 + i * 0.0005, 7.0 + j * 0.0005))
+            rows.append((f"R{i:02d}{j:02d}", 45.0 + i * 0.0005, 7.0186 + j * 0.0005))
+    rows += [("B1", 45.0, 7.0123), ("B2", 45.0, 7.0185), ("S1", 45.3, 7.3), ("S2", 45.3, 7.3127)]
+    rows += [("N1", None, None)]
+    birds = spark.createDataFrame(rows, "LOC_ID string, LATITUDE double, LONGITUDE double")
+    pos = {loc: (lat, lon) for loc, lat, lon in rows}
+    expected = _clusters_by_brute_force(pos, 1.0)
+    for max_pairs in (1, 16, 100000):
+        got = site_clusters.site_proximity_clusters(birds, max_pairs=max_pairs)
+        assert {r.loc_id: (r.cluster_id, r.cluster_size) for r in got.collect()} == expected
 
 
 def test_reply_thread_depth_matches_walking_parents(spark):
