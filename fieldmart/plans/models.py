@@ -59,12 +59,23 @@ def _pick(df: DataFrame, name: str) -> str:
     raise KeyError(f"column {name!r} not found among {df.columns}")
 
 
-def all_birds(birds: DataFrame, sites: DataFrame, species: DataFrame) -> DataFrame:
+def all_birds(
+    birds: DataFrame, sites: DataFrame, species: DataFrame, carry: tuple[str, ...] = ()
+) -> DataFrame:
     """Valid observations enriched with their site's season record and species name.
 
     Joins are exact inner equi-joins: a repeated site or species key multiplies the
-    observation, and NULL keys match nothing.  Extra input columns are ignored.
+    observation, and NULL keys match nothing.  Extra input columns are ignored, except
+    those named in ``carry``, which are passed through after the sixteen model columns
+    (each name must belong to exactly one of the three inputs).
     """
+    for name in carry:
+        owners = [df for df in (birds, sites, species) if name in df.columns]
+        if len(owners) != 1:
+            raise ValueError(f"carried column {name!r} must be in exactly one input")
+    birds_extra = [F.col(f"`{c}`") for c in carry if c in birds.columns]
+    sites_extra = [F.col(f"`{c}`") for c in carry if c in sites.columns]
+    species_extra = [F.col(f"`{c}`") for c in carry if c in species.columns]
     b = birds.select(
         F.col(_pick(birds, "sub_id")).alias("checklist_id"),
         F.col(_pick(birds, "obs_id")).alias("observation_id"),
@@ -80,6 +91,7 @@ def all_birds(birds: DataFrame, sites: DataFrame, species: DataFrame) -> DataFra
         F.col(_pick(birds, "how_many")).alias("_how_many"),
         F.col(_pick(birds, "valid")).cast("string").alias("is_valid"),
         F.col(_pick(birds, "reviewed")).cast("bigint").alias("is_reviewed"),
+        *birds_extra,
     ).where(is_truthy("is_valid"))
     s = sites.select(
         F.col(_pick(sites, "loc_id")).alias("_site_loc"),
@@ -87,10 +99,12 @@ def all_birds(birds: DataFrame, sites: DataFrame, species: DataFrame) -> DataFra
         F.col(_pick(sites, "nearby_feeders")).cast("bigint").alias("nearby_feeders"),
         F.col(_pick(sites, "population_atleast")).alias("_population"),
         F.col(_pick(sites, "count_area_size_sq_m_atleast")).alias("_area"),
+        *sites_extra,
     )
     sp = species.select(
         F.col(_pick(species, "species_code")).alias("_sp_code"),
         F.col(_pick(species, "american_english_name")).alias("bird_name"),
+        *species_extra,
     )
     joined = b.join(
         s, (b["loc_id"] == s["_site_loc"]) & (b["_season"] == s["_site_season"]), "inner"
@@ -112,6 +126,7 @@ def all_birds(birds: DataFrame, sites: DataFrame, species: DataFrame) -> DataFra
         "nearby_feeders",
         label_numeric_code("_population").alias("population_city"),
         label_text_code("_area").alias("survey_site_size"),
+        *[F.col(f"`{c}`") for c in carry],
     )
 
 
@@ -159,6 +174,30 @@ def read_all_birds(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+# Row keys carried by ``read_all_birds_with_row_keys``: the checklist, site and species
+# rows each all_birds row was built from.
+ROW_KEYS = ("_bird_row", "_site_row", "_species_row")
+
+
+def read_all_birds_with_row_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """all_birds plus ``ROW_KEYS``, which together identify each row by its origin.
+
+    An observation joined to two records of its site gives two rows with different site
+    keys, so the three keys tell every all_birds row apart without looking at its values.
+    """
+    bird_key, site_key, species_key = ROW_KEYS
+    birds = combine_checklists(
+        inputs.read_input_with_row_key(spark, tables_dir, inputs.CHECKLISTS_A, bird_key),
+        inputs.read_input_with_row_key(spark, tables_dir, inputs.CHECKLISTS_B, bird_key),
+    )
+    return all_birds(
+        birds,
+        inputs.read_input_with_row_key(spark, tables_dir, inputs.SITES, site_key),
+        inputs.read_input_with_row_key(spark, tables_dir, inputs.SPECIES, species_key),
+        carry=ROW_KEYS,
+    )
+
+
 def run_combine_checklist_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace table ``birds`` with both checklist tables stacked by position."""
     store = TableStore(spark)

@@ -163,6 +163,32 @@ def test_sample_is_repeatable_and_within_region_bounds(spark):
             assert abs(taken.get(region, 0) - n * 0.05) <= 4 * math.sqrt(n * 0.05 * 0.95)
 
 
+def test_keyed_sample_is_repeatable_contained_and_within_region_bounds(spark):
+    keyed = models.read_all_birds_with_row_keys(spark, tables_dir(SCALE))
+    birds = models.read_all_birds(spark, tables_dir(SCALE))
+    s1 = bird_analytics.sample_observations_by_region(keyed, 0.05, 3, row_keys=models.ROW_KEYS)
+    s2 = bird_analytics.sample_observations_by_region(keyed, 0.05, 3, row_keys=models.ROW_KEYS)
+    assert s1.columns == birds.columns
+    rows = spark_rows(s1)
+    assert sorted(rows, key=str) == sorted(spark_rows(s2), key=str)
+    assert s1.exceptAll(birds).count() == 0
+    sizes = {r.region: r["count"] for r in birds.groupBy("region").count().collect()}
+    taken = {}
+    for row in rows:
+        taken[row[6]] = taken.get(row[6], 0) + 1
+    for region, n in sizes.items():
+        if n * 0.05 >= 100:
+            assert abs(taken.get(region, 0) - n * 0.05) <= 4 * math.sqrt(n * 0.05 * 0.95)
+
+
+def test_row_keys_tell_repeated_rows_apart(spark):
+    keyed = models.read_all_birds_with_row_keys(spark, tables_dir("odd"))
+    assert keyed.count() == models.read_all_birds(spark, tables_dir("odd")).count()
+    assert keyed.select(*models.ROW_KEYS).distinct().count() == keyed.count()
+    plan = bird_analytics.run_sample_observations_by_region(spark, tables_dir("odd"))
+    assert "Exchange hashpartitioning" not in plan._jdf.queryExecution().executedPlan().toString()
+
+
 def test_ticket_merge_ignores_batch_order_and_repeats(spark):
     t = spark.read.parquet(os.path.join(tables_dir("odd"), "public_tickets.parquet"))
     a, b = t.randomSplit([0.5, 0.5], seed=3)

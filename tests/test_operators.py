@@ -13,7 +13,7 @@ from fieldmart.functions.hashtags import hashtags
 from fieldmart.operators.dedup import earliest_per_key, latest_per_key
 from fieldmart.operators.graph import connected_components, follow_to_root
 from fieldmart.operators.ranking import top_k, top_n_per_group
-from fieldmart.operators.sampling import bernoulli_sample
+from fieldmart.operators.sampling import bernoulli_sample, sample_by_key
 from fieldmart.operators.search import search_rows
 from fieldmart.operators.sessions import sessionize
 from fieldmart.operators.union import union_by_position
@@ -106,6 +106,22 @@ def test_bernoulli_sample_is_repeatable_and_near_its_rate(spark):
     assert bernoulli_sample(df, 1.0, 3).count() == n
 
 
+def test_sample_by_key_is_a_repeatable_filter(spark):
+    rows = [(i, i % 50) for i in range(20000)]
+    df = spark.createDataFrame(rows, "id bigint, k int")
+    s1 = sorted(sample_by_key(df, 0.1, 3, ["id"]).collect())
+    s2 = sorted(sample_by_key(df.repartition(7), 0.1, 3, ["id"]).collect())
+    assert s1 == s2
+    assert all(len(r) == 1 for r in s1)
+    n = len(rows)
+    assert abs(len(s1) - 0.1 * n) <= 4 * (n * 0.1 * 0.9) ** 0.5
+    assert sorted(sample_by_key(df, 0.1, 4, ["id"]).collect()) != s1
+    assert sample_by_key(df, 0.0, 3, ["id"]).count() == 0
+    assert sample_by_key(df, 1.0, 3, ["id"]).count() == n
+    plan = sample_by_key(df, 0.1, 3, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert "Exchange" not in plan
+
+
 def _sessions_brute(events, gap):
     out = []
     by_user = {}
