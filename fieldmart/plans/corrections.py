@@ -2,9 +2,10 @@
 
 Observers sometimes enter an observation again with a corrected count; the survey
 files then hold the same ``OBS_ID`` twice.  The later entry is the correction: rows of
-the later-season file come after those of the earlier file, and within a file later
-rows come after earlier ones.  Entry order is taken from the scan of each file, so it
-is the same on every run over the same files.  Exact repeats collapse to one row.
+the later-season table come after those of the earlier table, and within a table
+later rows come after earlier ones.  Entry order is (table, file name, row position in
+the file), read from the scan's file metadata, so it is the same on every run over the
+same files, however Spark splits them into tasks.  Exact repeats collapse to one row.
 """
 
 from __future__ import annotations
@@ -19,9 +20,20 @@ from fieldmart.sources.tables import TableStore
 
 
 def with_entry_order(frames: list[DataFrame]) -> DataFrame:
-    """Stack checklist tables by position with an ``_entry`` column giving entry order."""
+    """Stack checklist tables by position with an ``_entry`` column giving entry order.
+
+    Each frame must be a scan of files (``spark.read``), whose metadata gives every row
+    its file name and position.
+    """
     ordered = [
-        df.withColumn("_entry", F.struct(F.lit(i).alias("file"), F.monotonically_increasing_id().alias("row")))
+        df.withColumn(
+            "_entry",
+            F.struct(
+                F.lit(i).alias("table"),
+                F.col("_metadata.file_name").alias("file"),
+                F.col("_metadata.row_index").alias("row"),
+            ),
+        )
         for i, df in enumerate(frames)
     ]
     # The entry column is the last position of every input, so it pairs with itself.

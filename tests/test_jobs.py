@@ -199,10 +199,18 @@ def test_ticket_merge_ignores_batch_order_and_repeats(spark):
 
 
 def test_corrections_keep_the_last_entry(spark):
-    first = spark.createDataFrame([("O1", "3"), ("O2", "1")], "OBS_ID string, HOW_MANY string")
-    second = spark.createDataFrame([("O1", "4"), (None, "9")], "obs_id string, how_many string")
-    merged = merge_corrections(with_entry_order([first, second]))
-    assert sorted(merged.collect(), key=str) == sorted([("O1", "4"), ("O2", "1"), (None, "9")], key=str)
+    root = tempfile.mkdtemp(prefix="corrections-", dir="/tmp")
+    first = spark.createDataFrame(
+        [("O1", "3"), ("O2", "1"), ("O3", "7"), ("O2", "2")], "OBS_ID string, HOW_MANY string"
+    )
+    second = spark.createDataFrame([("O1", "4"), (None, "9"), (None, "9")], "obs_id string, how_many string")
+    first.coalesce(1).write.parquet(f"{root}/a")
+    second.coalesce(1).write.parquet(f"{root}/b")
+    frames = [spark.read.parquet(f"{root}/a"), spark.read.parquet(f"{root}/b").repartition(3)]
+    merged = merge_corrections(with_entry_order(frames))
+    assert sorted(merged.collect(), key=str) == sorted(
+        [("O1", "4"), ("O2", "2"), ("O3", "7"), (None, "9"), (None, "9")], key=str
+    )
 
 
 @pytest.fixture()
