@@ -196,11 +196,16 @@ def export_report_datasets(spark: SparkSession, tables_dir: str, out_dir: str) -
         "regional_birds": regional_birds(birds),
         "top_toots": top_toots(inputs.read_input(spark, tables_dir, inputs.TOOTS)),
     }
+    # Datasets whose size is bounded by construction (a row limit, or one row per year)
+    # are written as one file, which keeps an ordered report in order.  The others grow
+    # with the data (one row per hashtag, or per month and region) and are written by
+    # as many tasks as computed them.
+    single_file = {"all_birds_preview", "count_birds", "headline_metrics", "top_states", "regional_birds"}
     paths = [("all_birds", base_path)]
     for name, df in datasets.items():
         path = f"{run_dir}/{name}"
-        # Report results are small; one file per dataset keeps ordered reports in order.
-        df.coalesce(1).write.mode("errorifexists").parquet(path)
+        out = df.coalesce(1) if name in single_file else df
+        out.write.mode("errorifexists").parquet(path)
         paths.append((name, path))
     counts = None
     for name, path in paths:
