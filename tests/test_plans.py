@@ -45,3 +45,24 @@ def test_reports_have_no_python(spark):
     ):
         text = _formatted(df)
         assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_exported_reports_equal_the_reports(spark):
+    import tempfile
+
+    out = tempfile.mkdtemp(prefix="reports-", dir="/tmp")
+    listing = {r.dataset: (r.path, r.num_rows) for r in reports.export_report_datasets(spark, tables_dir("sf0.01"), out).collect()}
+    birds = models.read_all_birds(spark, tables_dir("sf0.01"))
+    assert set(listing) == {
+        "all_birds", "all_birds_preview", "count_birds", "headline_metrics", "quail",
+        "top_states", "regional_birds", "top_toots",
+    }
+    for name, (path, n) in listing.items():
+        assert spark.read.parquet(path).count() == n
+    ordered = [tuple(r) for r in spark.read.parquet(listing["count_birds"][0]).collect()]
+    assert ordered == [tuple(r) for r in reports.count_birds(birds).collect()]
+    for name, fn in (("quail", reports.quail), ("regional_birds", reports.regional_birds)):
+        got = sorted(map(tuple, spark.read.parquet(listing[name][0]).collect()), key=str)
+        assert got == sorted(map(tuple, fn(birds).collect()), key=str)
+    assert listing["all_birds"][1] == birds.count()
+    assert listing["all_birds_preview"][1] == min(600, birds.count())
