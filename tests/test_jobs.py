@@ -247,6 +247,32 @@ def test_streams_end_equal_to_batch_results(spark, store):
     assert_same_rows(spark_rows(hourly), spark_rows(want))
 
 
+def test_running_counts_over_many_batches_equal_the_batch_counts(spark, store):
+    d = tables_dir(SCALE)
+    folder = tempfile.mkdtemp(prefix="tickets-", dir="/tmp")
+    source = spark.read.parquet(os.path.join(d, "public_tickets.parquet"))
+    source.repartition(5, "ticket_id").write.mode("overwrite").parquet(f"{folder}/t")
+    cp = tempfile.mkdtemp(prefix="cp-", dir="/tmp")
+    got = streams.stream_daily_tickets(store, f"{folder}/t", cp + "/t", table="tickets_running")
+    assert store.table("tickets_running").select("_batch").distinct().count() == 5
+    assert_same_rows(spark_rows(got), spark_rows(models.daily_tickets(source)))
+
+
+def test_replayed_batch_leaves_current_counts_unchanged(spark, store):
+    write = streams.append_changes(store, "replayed_counts")
+    write(spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, n bigint"), 0)
+    later = spark.createDataFrame([("a", 5), (None, 4)], "k string, n bigint")
+    write(later, 1)
+    once = sorted(map(tuple, streams.current_counts(store.table("replayed_counts"), ["k"]).collect()), key=str)
+    write(later, 1)
+    again = sorted(map(tuple, streams.current_counts(store.table("replayed_counts"), ["k"]).collect()), key=str)
+    assert once == again == sorted([("a", 5), (None, 4), ("b", 3)], key=str)
+    streams.compact_changes(store, "replayed_counts", ["k"])
+    assert store.table("replayed_counts").count() == 3
+    compacted = sorted(map(tuple, streams.current_counts(store.table("replayed_counts"), ["k"]).collect()), key=str)
+    assert compacted == once
+
+
 def test_validity_model_scores_every_row(spark):
     birds = models.read_birds(spark, tables_dir(SCALE))
     result = train_and_score(birds, tempfile.mkdtemp(prefix="model-", dir="/tmp"))
