@@ -151,8 +151,20 @@ def test_sessionize_matches_brute_force(spark):
             t = t + dt.timedelta(seconds=rng.choice([0, 30, 600, 1800, 1801, 5000, 86400]))
             events.append((u, t))
     df = spark.createDataFrame(events, "user_id bigint, ts timestamp_ntz")
-    got = sorted(tuple(r) for r in sessionize(df, "user_id", "ts", 1800, chunk_seconds=3600).collect())
-    assert got == _sessions_brute(events, 1800)
+    for gap in (1800, 0, 1, 5000, 90000):
+        got = sorted(tuple(r) for r in sessionize(df, "user_id", "ts", gap).collect())
+        assert got == _sessions_brute(events, gap)
+
+
+def test_sessionize_splits_work_without_a_window_over_all_events(spark):
+    base = dt.datetime(1969, 12, 31, 23, 0)
+    events = [(1, base + dt.timedelta(seconds=7 * i)) for i in range(2000)]
+    df = spark.createDataFrame(events, "user_id bigint, ts timestamp_ntz")
+    sessions = sessionize(df, "user_id", "ts", 60)
+    plan = sessions._jdf.queryExecution().executedPlan().toString()
+    # Deeper operators print lower: every window sits above the aggregation of events.
+    assert plan.rfind("Window [") < plan.rfind("HashAggregate")
+    assert sorted(tuple(r) for r in sessions.collect()) == _sessions_brute(events, 60)
 
 
 def _roots_brute(nodes):
