@@ -74,18 +74,20 @@ def follow_to_root(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
     )
 
 
-def connected_components(nodes: DataFrame, edges: DataFrame, max_rounds: int = 200) -> DataFrame:
+def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
     """Label each node of ``nodes(node)`` with the least node of its component.
 
     ``edges(src, dst)`` are undirected; node ids must be comparable (numbers or text).
-    Returns ``(node, component)``.
+    Returns ``(node, component)``.  Rounds repeat until no label changes; every round
+    that continues lowers at least one label, so the loop ends, and the shortcut step
+    keeps the number of rounds near the logarithm of the longest label chain.
     """
     both = edges.select("src", "dst").unionByName(
         edges.select(F.col("dst").alias("src"), F.col("src").alias("dst"))
     ).where(F.col("src") != F.col("dst"))
     both = checkpointed(both.distinct())
     labels = checkpointed(nodes.select("node").distinct().withColumn("label", F.col("node")))
-    for _ in range(max_rounds):
+    while True:
         offers = both.join(labels, both["src"] == labels["node"]).select(
             F.col("dst").alias("node"), F.col("label")
         )
