@@ -25,12 +25,13 @@ def checkpointed(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def follow_to_root(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
+def follow_to_root(nodes: DataFrame) -> DataFrame:
     """Root and depth of every node of ``nodes(id, parent)``.
 
     A node is a root when its parent is NULL or not itself a node; its depth is 0.
     Nodes whose parent chain runs into a cycle get NULL root and depth.  ``id`` must be
-    unique.
+    unique.  Depths along a chain are contiguous, so every round resolves at least the
+    nodes nearest their roots; a round that resolves none leaves only cycle members.
     """
     ids = nodes.select(F.col("id").alias("_pid")).distinct()
     linked = nodes.join(ids, nodes["parent"] == ids["_pid"], "left").select(
@@ -45,9 +46,7 @@ def follow_to_root(nodes: DataFrame, max_rounds: int = 64) -> DataFrame:
         )
     )
     pending = state.where(~F.col("done")).count()
-    for _ in range(max_rounds):
-        if pending == 0:
-            break
+    while pending > 0:
         todo = state.where(~F.col("done")).alias("s")
         target = state.select(
             F.col("id").alias("_tid"),
