@@ -69,25 +69,46 @@ def features(birds: DataFrame) -> DataFrame:
     )
 
 
-def validity_estimator(max_categories: int = 1024) -> Pipeline:
-    indexers = [
-        StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep") for c in CATEGORICAL
-    ]
+def category_indexers() -> Pipeline:
+    """Index each categorical column by frequency; unseen values get their own index."""
+    return Pipeline(
+        stages=[
+            StringIndexer(inputCol=c, outputCol=f"{c}_idx", handleInvalid="keep")
+            for c in CATEGORICAL
+        ]
+    )
+
+
+def validity_classifier(n_bins: int = 32) -> Pipeline:
+    """Feature assembly and the boosted trees, given enough bins for every category."""
     assembler = VectorAssembler(
         inputCols=[f"{c}_idx" for c in CATEGORICAL] + NUMERIC, outputCol="features"
     )
     gbt = GBTClassifier(
         labelCol="label", featuresCol="features", maxIter=40, maxDepth=5,
-        maxBins=max_categories, stepSize=0.1, seed=7,
+        maxBins=n_bins, stepSize=0.1, seed=7,
     )
-    return Pipeline(stages=[*indexers, assembler, gbt])
+    return Pipeline(stages=[assembler, gbt])
+
+
+def fit_validity_model(train: DataFrame) -> PipelineModel:
+    """Fit indexers, then the trees with as many bins as the largest category set.
+
+    Trees treat indexed columns as categorical and need a bin per category, so the bin
+    count follows the data instead of a fixed limit that a larger survey would exceed.
+    """
+    indexers = category_indexers().fit(train)
+    # One more index than labels: unseen values are kept under their own index.
+    widest = max(len(m.labelsArray[0]) + 1 for m in indexers.stages)
+    classifier = validity_classifier(max(32, widest)).fit(indexers.transform(train))
+    return PipelineModel(stages=[*indexers.stages, *classifier.stages])
 
 
 def train_and_score(birds: DataFrame, model_root: str) -> ValidityResult:
     """Fit on labelled, not held-out rows; score every row; save the fitted pipeline."""
     data = features(birds).cache()
     train = data.where(F.col("label").isNotNull() & ~F.col("held_out"))
-    model = validity_estimator().fit(train)
+    model = fit_validity_model(train)
     path = f"{model_root.rstrip('/')}/validity_model/{new_run_id()}"
     model.write().save(path)
     scored = model.transform(data)
