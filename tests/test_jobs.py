@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import os
 import tempfile
+import time
 
 import pytest
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from fieldmart.plans import bird_analytics, events, models, reports, site_clusters, social, tickets
@@ -258,6 +261,29 @@ def test_running_counts_over_many_batches_equal_the_batch_counts(spark, store):
     assert_same_rows(spark_rows(got), spark_rows(models.daily_tickets(source)))
 
 
+def test_hourly_counts_emit_final_hours_after_their_allowance(spark, store):
+    d = tables_dir(SCALE)
+    ev = spark.read.parquet(os.path.join(d, "public_events.parquet"))
+    # Files land in order of arrival (received_at), one batch each.
+    folder = tempfile.mkdtemp(prefix="events-", dir="/tmp") + "/e"
+    ranked = ev.withColumn("_part", F.ntile(4).over(Window.orderBy("received_at", "event_id")))
+    for i in range(1, 5):
+        ranked.where(F.col("_part") == i).drop("_part").coalesce(1).write.mode("append").parquet(folder)
+        time.sleep(1.1)
+    cp = tempfile.mkdtemp(prefix="cp-", dir="/tmp")
+    running = streams.stream_hourly_event_counts(store, folder, cp, lateness="30 days", table="hourly_runs")
+    want = ev.groupBy(
+        F.date_trunc("hour", "occurred_at").cast("timestamp_ntz").alias("window_start"), "event_name"
+    ).agg(F.count_distinct("event_id").alias("n_events"))
+    assert_same_rows(spark_rows(running), spark_rows(want))
+    final = store.table(streams.final_hours_table("hourly_runs"))
+    assert final.count() > 0
+    assert final.exceptAll(want).count() == 0
+    latest = ev.agg(F.max("occurred_at")).first()[0]
+    last_final = final.agg(F.max("window_start")).first()[0]
+    assert last_final + dt.timedelta(hours=1) <= latest - dt.timedelta(days=30)
+
+
 def test_replayed_batch_leaves_current_counts_unchanged(spark, store):
     write = streams.append_changes(store, "replayed_counts")
     write(spark.createDataFrame([("a", 1), (None, 2), ("b", 3)], "k string, n bigint"), 0)
