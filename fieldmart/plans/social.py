@@ -45,8 +45,11 @@ def hashtag_pairs(toots: DataFrame) -> DataFrame:
     """Posts using each unordered pair of different hashtags together.
 
     Posts are first grouped by their exact tag set, so a popular combination is
-    expanded into pairs once and weighted by its number of posts.  Pairs are built with
-    array functions (no join) as (earlier tag, later tag) in code-point order.
+    expanded into pairs once and weighted by its number of posts.  Pairs are
+    (earlier tag, later tag) in code-point order, generated by two nested explodes:
+    each tag of a set yields one row, which then yields the tags after it.  Rows are
+    streamed by the generators, so a post with thousands of tags never builds its
+    whole pair list in memory, and pairs are summed map-side before the shuffle.
     """
     tag_sets = (
         distinct_posts(toots)
@@ -55,20 +58,13 @@ def hashtag_pairs(toots: DataFrame) -> DataFrame:
         .groupBy("tags")
         .agg(F.count(F.lit(1)).alias("_posts"))
     )
-    pairs = F.flatten(
-        F.transform(
-            "tags",
-            lambda a, i: F.transform(
-                F.slice("tags", i + 2, F.size("tags")),
-                lambda b: F.struct(a.alias("tag_a"), b.alias("tag_b")),
-            ),
-        )
-    )
-    return (
-        tag_sets.select(F.explode(pairs).alias("_pair"), "_posts")
-        .groupBy(F.col("_pair.tag_a").alias("tag_a"), F.col("_pair.tag_b").alias("tag_b"))
-        .agg(F.sum("_posts").cast("bigint").alias("n_posts"))
+    firsts = tag_sets.select("tags", "_posts", F.posexplode("tags").alias("_i", "tag_a"))
+    pairs = firsts.select(
+        "tag_a",
+        "_posts",
+        F.explode(F.slice("tags", F.col("_i") + 2, F.size("tags"))).alias("tag_b"),
     )
+    return pairs.groupBy("tag_a", "tag_b").agg(F.sum("_posts").cast("bigint").alias("n_posts"))
 
 
 def approx_top_hashtags(toots: DataFrame, support: float = 0.01) -> DataFrame:

@@ -306,3 +306,15 @@ def test_validity_model_scores_every_row(spark):
     assert scores.count() == birds.count()
     assert scores.where((F.col("p_valid") < 0) | (F.col("p_valid") > 1) | F.col("p_valid").isNull()).count() == 0
     assert result.held_out_auc is None or 0.0 <= result.held_out_auc <= 1.0
+
+
+def test_hashtag_pairs_of_a_post_with_many_tags(spark):
+    # Made-up posts: one with 300 distinct tags (some repeated), one sharing three of them.
+    many = " ".join(f"#t{i:03d}" for i in range(300)) + " #t000 #T001"
+    rows = [(1, many), (2, "intro #t001 #t002 and #t299"), (2, "intro #t001 #t002 and #t299")]
+    toots = spark.createDataFrame(rows, "toot_id bigint, content string")
+    got = {(r.tag_a, r.tag_b): r.n_posts for r in social.hashtag_pairs(toots).collect()}
+    assert len(got) == 300 * 299 // 2
+    assert got[("t001", "t002")] == 2 and got[("t001", "t299")] == 2 and got[("t002", "t299")] == 2
+    assert got[("t000", "t001")] == 1
+    assert all(a < b for a, b in got)
