@@ -6,7 +6,7 @@ than of raw occurrences) keep one copy per id first.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmart.functions.hashtags import hashtags
@@ -67,6 +67,30 @@ def hashtag_pairs(toots: DataFrame) -> DataFrame:
     return pairs.groupBy("tag_a", "tag_b").agg(F.sum("_posts").cast("bigint").alias("n_posts"))
 
 
+def hashtag_weekly_trend(toots: DataFrame) -> DataFrame:
+    """Posts using each hashtag per week (Monday start) beside the week before.
+
+    Posts are counted once per tag and week.  The window runs over the weekly totals,
+    so each tag's partition holds one row per week it was used, however many posts it
+    has.  ``prev_posts`` is the previous calendar week's total (NULL when the tag was
+    not used that week) and ``change`` the difference.
+    """
+    per_post = distinct_posts(toots).select(
+        F.trunc(F.to_date("created_at"), "week").alias("week_start"),
+        F.explode(F.array_distinct(hashtags("content"))).alias("hashtag"),
+    )
+    weekly = per_post.groupBy("week_start", "hashtag").agg(F.count(F.lit(1)).alias("n_posts"))
+    w = Window.partitionBy("hashtag").orderBy("week_start")
+    before = F.date_sub(F.col("week_start"), 7)
+    prev_posts = F.when(F.lag("week_start").over(w) == before, F.lag("n_posts").over(w))
+    return weekly.select(
+        "week_start",
+        "hashtag",
+        "n_posts",
+        prev_posts.cast("bigint").alias("prev_posts"),
+    ).withColumn("change", (F.col("n_posts") - F.col("prev_posts")).cast("bigint"))
+
+
 def approx_top_hashtags(toots: DataFrame, support: float = 0.01) -> DataFrame:
     """Hashtags used in at least about ``support`` of all hashtag uses.
 
@@ -109,6 +133,10 @@ def run_hashtag_pairs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return hashtag_pairs(_toots(spark, tables_dir))
 
 
+def run_hashtag_weekly_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return hashtag_weekly_trend(_toots(spark, tables_dir))
+
+
 def run_approx_top_hashtags(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_top_hashtags(_toots(spark, tables_dir))
 
@@ -139,3 +167,14 @@ SELECT a.hashtag AS tag_a, b.hashtag AS tag_b, count(*) AS n_posts
 FROM uniq a JOIN uniq b ON a.toot_id = b.toot_id AND a.hashtag < b.hashtag
 GROUP BY ALL
 """
+
+HASHTAG_WEEKLY_TREND_SQL = _POST_TAGS + """
+, weekly AS (
+  SELECT CAST(date_trunc('week', created_at) AS DATE) AS week_start, hashtag,
+         count(DISTINCT toot_id) AS n_posts
+  FROM tags GROUP BY ALL)
+SELECT w.week_start, w.hashtag, w.n_posts, p.n_posts AS prev_posts,
+       w.n_posts - p.n_posts AS change
+FROM weekly w
+LEFT JOIN weekly p ON p.hashtag = w.hashtag AND p.week_start = w.week_start - INTERVAL 7 DAY
+"""
