@@ -318,3 +318,26 @@ def test_hashtag_pairs_of_a_post_with_many_tags(spark):
     assert got[("t001", "t002")] == 2 and got[("t001", "t299")] == 2 and got[("t002", "t299")] == 2
     assert got[("t000", "t001")] == 1
     assert all(a < b for a, b in got)
+
+
+def test_signup_conversion_counts_purchases_inside_the_window(spark):
+    # Made-up events: (event_id, occurred_at, received_at, user_id, event_name).
+    t0 = dt.datetime(2023, 3, 6, 10, 0)
+    week = dt.timedelta(days=7)
+    rows = [
+        (1, t0, t0, 1, "signup"),
+        (2, t0 + week, t0 + week, 1, "purchase"),  # exactly at the limit: converts
+        (3, t0, t0, 2, "signup"),
+        (4, t0 - week, t0 - week, 2, "purchase"),  # before the signup: ignored
+        (5, t0 + week + dt.timedelta(microseconds=1), t0 + week, 2, "purchase"),  # too late
+        (6, t0 + dt.timedelta(days=1), t0, 3, "signup"),
+        (7, t0 + dt.timedelta(days=2), t0, 3, "purchase"),
+        (7, t0 + dt.timedelta(days=2), t0 + dt.timedelta(days=9), 3, "purchase"),  # redelivery
+        (8, t0 + dt.timedelta(days=14), t0, 3, "signup"),  # a later signup does not restart
+        (9, t0, t0, None, "signup"),  # no user
+    ]
+    ev = spark.createDataFrame(
+        rows, "event_id bigint, occurred_at timestamp_ntz, received_at timestamp_ntz, user_id bigint, event_name string"
+    )
+    got = [tuple(r) for r in events.signup_conversion(ev).collect()]
+    assert got == [(dt.date(2023, 3, 6), 3, 2, 2 / 3)]
