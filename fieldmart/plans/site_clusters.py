@@ -118,7 +118,7 @@ def _cell_links(points: DataFrame, d_km: float, reach: float, max_pairs: int) ->
         few = (F.col("na") * F.col("nb") <= F.lit(max_pairs)) | F.lit(level == MAX_LEVEL)
         pa = points.select(*_box(level, "a"), F.col("lat").alias("lat_a"), F.col("lon").alias("lon_a"))
         pb = points.select(*_box(level, "b"), F.col("lat").alias("lat_b"), F.col("lon").alias("lon_b"))
-        found.append(
+        by_points = (
             pending.where(few)
             .select("src", "dst", "ax", "ay", "az", "bx", "by", "bz")
             .join(pa, ["ax", "ay", "az"])
@@ -128,6 +128,7 @@ def _cell_links(points: DataFrame, d_km: float, reach: float, max_pairs: int) ->
         )
         busy = pending.where(~few).select("src", "dst", "ax", "ay", "az", "bx", "by", "bz")
         if level == MAX_LEVEL or busy.isEmpty():
+            found.append(by_points)
             break
         # Occupied halves of each busy box, with their point counts.
         halves = points.groupBy(*_box(level, "p"), *_box(level + 1, "h")).agg(F.count(F.lit(1)).alias("n"))
@@ -149,10 +150,13 @@ def _cell_links(points: DataFrame, d_km: float, reach: float, max_pairs: int) ->
             .select("src", "dst", "ax", "ay", "az", "na", "bx", "by", "bz", "nb")
         )
         surely_within, surely_beyond = _gaps(reach, level + 1)
-        sure = split.where(surely_within).select("src", "dst").distinct()
-        found.append(sure)
+        # Cell pairs linked so far; their remaining boxes need no further look.
+        settled = checkpointed(
+            by_points.unionByName(split.where(surely_within).select("src", "dst")).distinct()
+        )
+        found.append(settled)
         pending = checkpointed(
-            split.where(~surely_within & ~surely_beyond).join(sure, ["src", "dst"], "left_anti")
+            split.where(~surely_within & ~surely_beyond).join(settled, ["src", "dst"], "left_anti")
         )
     links = found[0]
     for more in found[1:]:
