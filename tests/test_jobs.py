@@ -5,6 +5,7 @@ from __future__ import annotations
 import datetime as dt
 import math
 import os
+import shutil
 import tempfile
 import time
 
@@ -341,3 +342,24 @@ def test_signup_conversion_counts_purchases_inside_the_window(spark):
     )
     got = [tuple(r) for r in events.signup_conversion(ev).collect()]
     assert got == [(dt.date(2023, 3, 6), 3, 2, 2 / 3)]
+
+
+def test_keyed_sample_does_not_depend_on_the_folder(spark):
+    source = tables_dir("odd")
+    moved = tempfile.mkdtemp(prefix="moved-tables-", dir="/tmp")
+    for name in ("checklist_obs_a", "checklist_obs_b", "count_sites", "species_names"):
+        shutil.copy(os.path.join(source, f"{name}.parquet"), os.path.join(moved, f"{name}.parquet"))
+    here = spark_rows(bird_analytics.run_sample_observations_by_region(spark, source))
+    there = spark_rows(bird_analytics.run_sample_observations_by_region(spark, moved))
+    assert len(here) > 0
+    assert sorted(here, key=str) == sorted(there, key=str)
+
+
+def test_carried_columns_must_name_one_input(spark):
+    birds = models.read_birds(spark, tables_dir("odd"))
+    sites = spark.read.parquet(os.path.join(tables_dir("odd"), "count_sites.parquet"))
+    species = spark.read.parquet(os.path.join(tables_dir("odd"), "species_names.parquet"))
+    with pytest.raises(ValueError):
+        models.all_birds(birds, sites, species, carry=("no_such_column",))
+    with_habitat = models.all_birds(birds, sites, species, carry=("housing_density",))
+    assert with_habitat.columns == models.ALL_BIRDS_COLUMNS + ["housing_density"]
