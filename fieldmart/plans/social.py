@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmart.functions.hashtags import hashtags
-from fieldmart.operators.graph import checkpointed, follow_to_root
+from fieldmart.operators.graph import follow_to_root
 from fieldmart.plans import inputs
 from fieldmart.plans.reports import top_toots
 
@@ -99,8 +99,9 @@ def approx_top_hashtags(toots: DataFrame, support: float = 0.01) -> DataFrame:
     (one number) returns to the driver to set the threshold.  Counts are exact, so the
     cut-off sits at three quarters of ``support`` to keep every tag at or above it.
     """
-    # Counted once and kept in the checkpoint folder: both the total and the filter read it.
-    counts = checkpointed(top_toots(toots))
+    # Counted once and kept (memory, then disk) for both the total and the filter; a lost
+    # block is recomputed from the short lineage of one aggregation.
+    counts = top_toots(toots).persist()
     total = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
     threshold = 0.75 * support * total
     return counts.where(F.col("count") >= F.lit(threshold))
