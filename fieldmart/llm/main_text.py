@@ -25,7 +25,7 @@ from fieldmart.llm.page_layouts import example_pages
 from fieldmart.plans.inputs import read_input
 
 MAX_TRAINING_PAGES = 600
-TRAINING_STEPS = 120
+TRAINING_STEPS = 200
 LEARNING_RATE = 0.1
 WEIGHT_DECAY = 1e-3
 

@@ -90,7 +90,7 @@ class PageWriter:
             blocks.append(f"<{kind} data-main=1>{text}</{kind}>")
             if chance() < 0.1:
                 blocks.append(self.part(choose(["advert", "sidebar", "share", "notice"])))
-        if chance() < 0.15:
+        if chance() < 0.3:
             blocks.append(self.part("comments"))
         return f'<{tag} class="{name}">{"".join(blocks)}</{tag}>'
 
