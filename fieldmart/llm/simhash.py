@@ -39,7 +39,6 @@ from pyspark.sql import types as T
 from xxhash import xxh64_intdigest
 
 from fieldmart.llm.storage import free_name, stored
-from fieldmart.operators.graph import connected_components
 from fieldmart.plans.inputs import read_input
 
 SHINGLE_WORDS = 4
@@ -178,14 +177,54 @@ def near_pairs(fingerprints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     return compared.unionByName(through)
 
 
+def contracted(links: DataFrame) -> DataFrame:
+    """One value for every component of ``links(src, dst)``: ``(node, component)``.
+
+    Each round every node joins its neighbour of least priority, and the graph shrinks to the
+    nodes that were joined.  Links within a merged group disappear, so a dense group costs one
+    pass over its links.  Priorities are hashed anew per round, which shrinks chains too.
+    """
+    members, round_no = None, 0
+    while not links.isEmpty():
+        ends = links.unionByName(links.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
+
+        def priority(node: str) -> Column:
+            return F.struct(F.xxhash64(F.lit(round_no), node), F.col(node).alias("node"))
+
+        joined = stored(
+            ends.groupBy("src")
+            .agg(F.min(priority("dst")).alias("near"))
+            .select(
+                F.col("src").alias("node"), F.least("near", priority("src"))["node"].alias("into")
+            ),
+            "joined-nodes",
+        )
+        merged = joined.select(F.col("node").alias("component"), "into")
+        if members is None:
+            members = joined.withColumnRenamed("into", "component")
+        else:
+            members = members.join(merged, "component", "left").select(
+                "node", F.coalesce("into", "component").alias("component")
+            )
+        members = stored(members, "components")
+        left, right = joined.toDF("src", "a"), joined.toDF("dst", "b")
+        links = stored(
+            links.join(left, "src")
+            .join(right, "dst")
+            .where(F.col("a") != F.col("b"))
+            .select(F.least("a", "b").alias("src"), F.greatest("a", "b").alias("dst"))
+            .distinct(),
+            "contracted-links",
+        )
+        round_no += 1
+    return members if members is not None else links.toDF("node", "component")
+
+
 def components(prints: DataFrame) -> DataFrame:
     """``prints(doc_id, fp)`` with ``component_id``: the least ``doc_id`` that links reach."""
     classes = prints.groupBy("fp").agg(F.min("doc_id").alias("least_id"))
     links = stored(near_pairs(classes.select("fp")), "near-fingerprints")
-    ends = links.select(F.col("src").alias("node")).unionByName(
-        links.select(F.col("dst").alias("node"))
-    )
-    linked = connected_components(ends, links).withColumnRenamed("node", "fp")
+    linked = contracted(links).withColumnRenamed("node", "fp")
     grouped = classes.join(linked, "fp", "left").select(
         "fp", "least_id", F.coalesce("component", "fp").alias("component")
     )
