@@ -23,8 +23,6 @@ from __future__ import annotations
 
 import json
 from functools import cache
-from itertools import chain
-from os.path import commonprefix
 
 import numpy as np
 import pyarrow as pa
@@ -70,9 +68,17 @@ class Vocabulary:
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.tokens |= {i: text.encode() for text, i in self.special.items()}
         self.tokens[START] = b""
-        self.longest = max(map(len, self.ids))
+        self.lengths = self._lengths_by_ending()
         self.apart: dict[tuple[int, int], bool] = {}
 
+    def _lengths_by_ending(self) -> dict[bytes, list[int]]:
+        """Lengths of the tokens that end in three given bytes, or are shorter, longest first."""
+        lengths: dict[bytes, set[int]] = {}
+        for token in self.ids:
+            if len(token) >= 3:
+                lengths.setdefault(token[-3:], {1, 2}).add(len(token))
+        return {ending: sorted(found, reverse=True) for ending, found in lengths.items()}
+
     def merge(self, word: bytes) -> list[bytes]:
         """The merges applied one by one, lowest rank first: the definition of the encoding."""
         parts = [word[i : i + 1] for i in range(len(word))]
@@ -98,26 +104,40 @@ class Vocabulary:
         return known
 
 
-def encode_words(words: set[str], vocabulary: Vocabulary) -> dict[str, tuple[int, ...]]:
-    """The ids of distinct words, by a depth-first walk over the trie of their bytes."""
-    ids_of, tokens, stay_apart = vocabulary.ids, vocabulary.tokens, vocabulary.stay_apart
+def packed(token: int) -> bytes:
+    """A token id as a little-endian 32-bit number."""
+    return token.to_bytes(4, "little")
+
+
+def encode_words(words: set[str], vocabulary: Vocabulary) -> dict[str, bytes]:
+    """The packed ids of distinct words, by a depth-first walk over the trie of their bytes."""
+    token_of, tokens = vocabulary.ids.get, vocabulary.tokens
+    lengths_of, apart = vocabulary.lengths.get, vocabulary.apart
     encoded = {}
     path, last = b"", [START]
     for data, word in sorted((w.encode("utf-8"), w) for w in words):
-        shared = len(commonprefix((path, data)))
+        shared = 0
+        for a, b in zip(path, data):
+            if a != b:
+                break
+            shared += 1
         del last[shared + 1 :]
         for end in range(shared + 1, len(data) + 1):
-            # A longer token is more often the right one, so those that start early go first.
-            for start in range(max(0, end - vocabulary.longest), end):
-                token = ids_of.get(data[start:end])
-                if token is not None and stay_apart(last[start], token):
+            for length in lengths_of(data[max(0, end - 3) : end], (2, 1)):
+                if length > end:
+                    continue
+                token = token_of(data[end - length : end])
+                if token is None:
+                    continue
+                pair = (last[end - length], token)
+                if apart[pair] if pair in apart else vocabulary.stay_apart(*pair):
                     last.append(token)
                     break
         path, ids, end = data, [], len(data)
         while end:
-            ids.append(last[end])
+            ids.append(packed(last[end]))
             end -= len(tokens[last[end]])
-        encoded[word] = tuple(reversed(ids))
+        encoded[word] = b"".join(reversed(ids))
     return encoded
 
 
@@ -128,7 +148,7 @@ class Encoder:
         self.vocabulary = Vocabulary(path)
         special = "|".join(map(regex.escape, self.vocabulary.special))
         self.special = regex.compile(f"({special})") if special else None
-        self.words: dict[str, tuple[int, ...]] = {}
+        self.words: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
         """The words of ``text``; special tokens written in it stay whole."""
@@ -141,14 +161,13 @@ class Encoder:
         """The ids of each text."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        self.words |= {text: (i,) for text, i in self.vocabulary.special.items()}
+        self.words |= {text: packed(i) for text, i in self.vocabulary.special.items()}
         known = self.words
         split = [self.split(text) for text in texts]
         new = {word for words in split for word in words if word not in known}
         known |= encode_words(new, self.vocabulary)
         return [
-            np.fromiter(chain.from_iterable(map(known.__getitem__, words)), dtype=np.int32)
-            for words in split
+            np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4") for words in split
         ]
 
     def decode(self, ids: list[int]) -> str:
