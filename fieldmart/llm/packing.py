@@ -98,7 +98,8 @@ class WordTokenizer:
         parts, known = self.PARTS.findall(word.lower()), self.parts
         for part in parts:
             if part not in known:
-                symbols = part if part.isascii() else byte_symbols(part)
+                plain = part.isascii() and part.isprintable()
+                symbols = part if plain else byte_symbols(part)
                 known[part] = b"".join(
                     t.id.to_bytes(4, "little") for t in self.model.tokenize(symbols)
                 )
