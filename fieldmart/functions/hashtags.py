@@ -11,7 +11,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Java regular expression for one hashtag; group 1 is the tag without its '#'.
-HASHTAG_PATTERN = r"(?:^|\s)#([\p{L}\p{N}_]+)"
+HASHTAG_PATTERN = r"(?:^|\p{IsWhite_Space})#([\p{L}\p{N}_]+)"
 
 
 def hashtags(text: Column | str) -> Column:

@@ -15,7 +15,7 @@ from fieldmart.plans import inputs
 from fieldmart.plans.models import all_birds, combine_checklists, daily_tickets, top_birds_by_year
 from fieldmart.session import new_run_id, warehouse_root
 from fieldmart.sources import archives as arc
-from fieldmart.sources.csv_files import combine_csv, read_csv
+from fieldmart.sources.csv_files import combine_csv
 from fieldmart.sources.replication import full_refresh, incremental_by_key, target_name
 from fieldmart.sources.tables import TableStore
 
@@ -56,45 +56,36 @@ def csv_members(members: DataFrame, archive_names: tuple[str, ...]) -> list[str]
     return [r["path"] for r in rows]
 
 
+def load_members(
+    store: TableStore, table: str, paths: list[str], text_columns: tuple[str, ...] = ()
+) -> DataFrame:
+    """Replace ``table`` with the rows of all CSV files; ragged lines go to its quarantine."""
+    read = combine_csv(store.spark, paths, text_columns=text_columns)
+    origin = {"csv_file_paths": ",".join(paths), "num_source_files": str(len(paths))}
+    store.replace(f"{table}_csv_quarantine", read.quarantine, origin=origin)
+    return store.version(store.replace(table, read.rows, origin=origin))
+
+
 def load_species_csv(store: TableStore, members: DataFrame) -> DataFrame:
     paths = csv_members(members, (SPECIES_ARCHIVE,))
-    read = read_csv(store.spark, paths[0], text_columns=SPECIES_TEXT_COLUMNS)
-    store.replace("species", read.rows, origin={"csv_file_path": paths[0]})
-    return store.table("species")
+    return load_members(store, "species", paths, SPECIES_TEXT_COLUMNS)
 
 
 def load_sites_csv(store: TableStore, members: DataFrame) -> DataFrame:
     paths = csv_members(members, (SITE_ARCHIVE,))
-    frames = [read_csv(store.spark, p, text_columns=SITE_TEXT_COLUMNS).rows for p in paths]
-    df = frames[0]
-    for f in frames[1:]:
-        df = df.unionByName(f)
-    store.replace("sites", df, origin={"csv_file_path": ",".join(paths)})
-    return store.table("sites")
+    return load_members(store, "sites", paths, SITE_TEXT_COLUMNS)
 
 
 def combine_checklist_csvs(store: TableStore, members: DataFrame) -> DataFrame:
-    paths = csv_members(members, CHECKLIST_ARCHIVES)
-    read = combine_csv(store.spark, paths)
-    store.replace(
-        "birds_csv_quarantine",
-        read.quarantine,
-        origin={"csv_file_paths": ",".join(paths)},
-    )
-    store.replace(
-        "birds",
-        read.rows,
-        origin={"csv_file_paths": ",".join(paths), "num_source_files": str(len(paths))},
-    )
-    return store.table("birds")
+    return load_members(store, "birds", csv_members(members, CHECKLIST_ARCHIVES))
 
 
 def _extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = inputs.read_input(spark, tables_dir, inputs.ARCHIVES)
     members = arc.extract_archives(archives, landing_root(spark))
     store = TableStore(spark)
-    store.replace("archive_members", members, origin={"source_table": inputs.ARCHIVES})
-    return store.table("archive_members")
+    meta = store.replace("archive_members", members, origin={"source_table": inputs.ARCHIVES})
+    return store.version(meta)
 
 
 # -- jobs over a tables folder ------------------------------------------------------
@@ -102,7 +93,8 @@ def _extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def run_extract_archives(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Unpack every stored archive and list its members (one error row if quarantined)."""
-    return _extracted(spark, tables_dir).select(*MEMBER_COLUMNS)
+    listed = F.col("member_name").isNotNull() | F.col("error").isNotNull()
+    return _extracted(spark, tables_dir).where(listed).select(*MEMBER_COLUMNS)
 
 
 def run_archive_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -135,15 +127,13 @@ def run_replicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
 def run_copy_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(spark)
     run_replicate_tickets(spark, tables_dir)
-    store.copy("public_tickets", "tickets")
-    return store.table("tickets")
+    return store.version(store.copy("public_tickets", "tickets"))
 
 
 def run_copy_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     store = TableStore(spark)
     run_replicate_events(spark, tables_dir)
-    store.copy("public_events", "events")
-    return store.table("events")
+    return store.version(store.copy("public_events", "events"))
 
 
 def run_events_incremental_replication(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -160,13 +150,9 @@ def run_events_incremental_replication(spark: SparkSession, tables_dir: str) ->
 
 
 def run_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Load every input table into the store and profile what was loaded."""
-    store = TableStore(spark)
-    names = []
-    for name in inputs.ALL_INPUTS:
-        store.replace(name.lower(), inputs.read_input(spark, tables_dir, name), origin={"source": name})
-        names.append(name.lower())
-    return store.profile(names)
+    """Row count, column count and size of every input table, read where it lies."""
+    tables = {name: inputs.read_input(spark, tables_dir, name) for name in inputs.ALL_INPUTS}
+    return TableStore(spark).profile_files(tables)
 
 
 def build_models(store: TableStore) -> DataFrame:
@@ -240,4 +226,4 @@ def materialize_all(
     store.copy("public_tickets", "tickets")
     store.copy("public_events", "events")
     build_models(store)
-    return store.load_log().where(F.col("path").startswith(store.root))
+    return store.load_log(own_loads=True)

@@ -260,17 +260,6 @@ ORDER BY total_count DESC NULLS LAST, country NULLS LAST, region NULLS LAST LIMI
 """
 )
 
-REGIONAL_BIRDS_SQL = with_all_birds(
-    """
-SELECT country, region, bird_name, total_count FROM (
-  SELECT country, region, bird_name, CAST(sum(species_count) AS BIGINT) AS total_count,
-         row_number() OVER (PARTITION BY region ORDER BY sum(species_count) DESC NULLS LAST,
-                            country NULLS LAST, bird_name NULLS LAST) AS rank
-  FROM all_birds WHERE region IN ('CA', 'ON', 'NY', 'PA', 'VA') GROUP BY 1, 2, 3
-) WHERE rank <= 5
-"""
-)
-
 REGIONAL_TOP_BIRDS_ALL_REGIONS_SQL = with_all_birds(
     """
 SELECT country, region, bird_name, total_count, CAST(rank AS INTEGER) AS rank FROM (
@@ -298,7 +287,7 @@ WHERE contains(lower(checklist_id), 'quail') OR contains(lower(observation_id),
 
 TOP_TOOTS_SQL = r"""
 SELECT lower(tag) AS hashtag, count(*) AS count
-FROM (SELECT unnest(regexp_extract_all(content, '(?:^|\s)#([\p{L}\p{N}_]+)', 1)) AS tag
+FROM (SELECT unnest(regexp_extract_all(content, '(?:^|[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}])#([\p{L}\p{N}_]+)', 1)) AS tag
       FROM toots)
 GROUP BY ALL
 """

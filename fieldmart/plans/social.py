@@ -153,7 +153,7 @@ _POST_TAGS = r"""
 WITH posts AS (SELECT DISTINCT * FROM toots),
 tags AS (
   SELECT toot_id, created_at,
-         lower(unnest(regexp_extract_all(content, '(?:^|\s)#([\p{L}\p{N}_]+)', 1))) AS hashtag
+         lower(unnest(regexp_extract_all(content, '(?:^|[\s\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}])#([\p{L}\p{N}_]+)', 1))) AS hashtag
   FROM posts)
 """
 

@@ -35,7 +35,7 @@ def tickets_by_channel_month(tickets: DataFrame) -> DataFrame:
 
 def normalize_channel(c) -> F.Column:
     """Channel with surrounding white space removed and lower-cased; NULL stays NULL."""
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
+    return F.lower(F.regexp_replace(c, r"^\p{IsWhite_Space}+|\p{IsWhite_Space}+$", ""))
 
 
 def ticket_channel_normalized_daily(tickets: DataFrame) -> DataFrame:

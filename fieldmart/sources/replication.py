@@ -75,8 +75,8 @@ def jdbc_source(
 
 def full_refresh(store: TableStore, source: DataFrame, target: str, source_name: str) -> DataFrame:
     """Replace ``target`` with a snapshot of every source row; old snapshot kept on failure."""
-    store.replace(target, source, origin={"source": source_name, "mode": "full-refresh"})
-    return store.table(target)
+    origin = {"source": source_name, "mode": "full-refresh"}
+    return store.version(store.replace(target, source, origin=origin))
 
 
 def _state_rows(store: TableStore, target: str) -> DataFrame | None:

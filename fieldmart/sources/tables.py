@@ -11,6 +11,7 @@ from __future__ import annotations
 
 import datetime as _dt
 import re
+from functools import reduce
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -22,6 +23,12 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 LOAD_LOG = "load_metadata"
 
+LOG_SCHEMA = (
+    "run_id string, table_name string, database_name string, schema_name string, "
+    "description string, num_rows bigint, column_count bigint, estimated_size bigint, "
+    "path string, origin map<string,string>, loaded_at timestamp_ntz"
+)
+
 PROFILE_SCHEMA = T.StructType(
     [
         T.StructField("table_name", T.StringType()),
@@ -51,6 +58,8 @@ class TableStore:
         self.spark = spark
         self.root = (root or warehouse_root(spark)).rstrip("/")
         self.database = _check_name(database)
+        # Marks the loads of this store in the shared load log.
+        self.run_id = new_run_id()
         spark.sql(f"CREATE DATABASE IF NOT EXISTS `{self.database}`")
 
     # -- naming -----------------------------------------------------------------
@@ -68,16 +77,22 @@ class TableStore:
         return f"{self.root}/{name}/_v{stamp}_{new_run_id()}"
 
     # -- writes -----------------------------------------------------------------
-    def _point_to(self, name: str, path: str, schema: T.StructType) -> None:
+    def _point_to(
+        self, name: str, path: str, schema: T.StructType, partitioned: bool = False
+    ) -> None:
         qualified = self.qualified(name)
-        if self.exists(name) and self.table(name).schema == schema:
+        if not partitioned and self.exists(name) and self.table(name).schema == schema:
             self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
             self.spark.sql(f"REFRESH TABLE {qualified}")
-        else:
-            # Tables are external (created with a LOCATION), so dropping the catalog
-            # entry never deletes data; the old version folder stays where it was.
-            self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-            self.spark.sql(f"CREATE TABLE {qualified} USING parquet LOCATION '{path}'")
+            return
+        # The new entry is complete under another name before the old one goes.  Tables
+        # are external (created with a LOCATION), so dropping an entry never deletes data.
+        staged = self.qualified(f"{name}_next_{new_run_id()}")
+        self.spark.sql(f"CREATE TABLE {staged} USING parquet LOCATION '{path}'")
+        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
+        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {qualified}")
+        if partitioned:
+            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
 
     def replace(
         self,
@@ -85,6 +100,7 @@ class TableStore:
         df: DataFrame,
         origin: dict[str, str] | None = None,
         partition_by: list[str] | None = None,
+        description: str | None = None,
     ) -> dict:
         """Create or replace table ``name`` with the rows of ``df``.
 
@@ -99,8 +115,9 @@ class TableStore:
             writer = writer.partitionBy(*partition_by)
         writer.parquet(path)
         num_rows = int(obs.get["num_rows"])
-        self._point_to(name, path, self.spark.read.parquet(path).schema)
+        self._point_to(name, path, self.spark.read.parquet(path).schema, bool(partition_by))
         meta = {
+            "description": description,
             "table_name": name,
             "database_name": self.spark.catalog.currentCatalog(),
             "schema_name": self.database,
@@ -113,6 +130,10 @@ class TableStore:
         self._log(meta)
         return meta
 
+    def version(self, meta: dict) -> DataFrame:
+        """The rows that one load wrote, whatever has replaced the table since."""
+        return self.spark.read.parquet(meta["path"])
+
     def copy(self, source: str, name: str) -> dict:
         """Independent snapshot of table ``source`` as table ``name``."""
         return self.replace(name, self.table(source), origin={"source_table": source})
@@ -147,7 +168,11 @@ class TableStore:
         row = self.spark.createDataFrame(
             [
                 (
+                    self.run_id,
                     meta["table_name"],
+                    meta["database_name"],
+                    meta["schema_name"],
+                    meta["description"],
                     meta["num_rows"],
                     meta["column_count"],
                     meta["estimated_size"],
@@ -156,19 +181,44 @@ class TableStore:
                     _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None),
                 )
             ],
-            "table_name string, num_rows bigint, column_count bigint, estimated_size bigint, "
-            "path string, origin map<string,string>, loaded_at timestamp_ntz",
+            LOG_SCHEMA,
         )
-        log = self.qualified(LOAD_LOG)
-        if self.exists(LOAD_LOG):
-            row.write.insertInto(log)
-        else:
-            path = f"{self.root}/{LOAD_LOG}"
-            row.write.mode("append").parquet(path)
-            self.spark.sql(f"CREATE TABLE IF NOT EXISTS {log} USING parquet LOCATION '{path}'")
+        # A folder for each entry, so that loads running side by side never share a commit.
+        row.coalesce(1).write.parquet(f"{self.root}/{LOAD_LOG}/entries/{new_run_id()}")
+
+    def load_log(self, own_loads: bool = False) -> DataFrame:
+        """All recorded loads, or only those made through this store."""
+        log = (
+            self.spark.read.schema(LOG_SCHEMA)
+            .option("recursiveFileLookup", True)
+            .parquet(f"{self.root}/{LOAD_LOG}/entries")
+        )
+        return log.where(F.col("run_id") == self.run_id) if own_loads else log
+
+    def profile_files(self, frames: dict[str, DataFrame]) -> DataFrame:
+        """The same profile for frames read straight from files, without loading them.
 
-    def load_log(self) -> DataFrame:
-        return self.table(LOAD_LOG)
+        One scan per frame counts rows per file; the size is that of the files.
+        """
+        parts = []
+        for name, df in frames.items():
+            files = df.groupBy("_metadata.file_path", "_metadata.file_size").agg(
+                F.count(F.lit(1)).alias("rows")
+            )
+            parts.append(
+                files.agg(
+                    F.coalesce(F.sum("rows"), F.lit(0)).alias("num_rows"),
+                    F.coalesce(F.sum("file_size"), F.lit(0)).alias("estimated_size"),
+                ).select(
+                    F.lit(name.lower()).alias("table_name"),
+                    F.lit(self.spark.catalog.currentCatalog()).alias("database_name"),
+                    F.lit(self.database).alias("schema_name"),
+                    "num_rows",
+                    F.lit(len(df.columns)).cast("bigint").alias("column_count"),
+                    "estimated_size",
+                )
+            )
+        return reduce(DataFrame.unionByName, parts)
 
     def profile(self, names: list[str]) -> DataFrame:
         """Row count, column count and size estimate of each named table.

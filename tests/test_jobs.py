@@ -257,7 +257,7 @@ def test_running_counts_over_many_batches_equal_the_batch_counts(spark, store):
     source = spark.read.parquet(os.path.join(d, "public_tickets.parquet"))
     source.repartition(5, "ticket_id").write.mode("overwrite").parquet(f"{folder}/t")
     cp = tempfile.mkdtemp(prefix="cp-", dir="/tmp")
-    got = streams.stream_daily_tickets(store, f"{folder}/t", cp + "/t", table="tickets_running")
+    got = streams.stream_daily_tickets(store, f"{folder}/t", cp + "/t", table="tickets_running", files_per_batch=1)
     assert store.table("tickets_running").select("_batch").distinct().count() == 5
     assert_same_rows(spark_rows(got), spark_rows(models.daily_tickets(source)))
 
