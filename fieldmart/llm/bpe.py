@@ -35,7 +35,7 @@ from fieldmart.llm.tokenizer_files import BYTE_OF_SYMBOL, default_tokenizer
 from fieldmart.plans.inputs import read_input
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 800_000
 
 # The byte-level vocabulary's split of a text; merges never cross these boundaries.
 WORDS = regex.compile(

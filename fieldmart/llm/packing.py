@@ -38,7 +38,7 @@ from fieldmart.plans.inputs import read_input
 SEQUENCE_TOKENS = 2048
 END_ID = 0
 TOKENIZER_FILE = "word_bpe_49k.json"
-CACHED_WORDS = 800_000
+CACHED_WORDS = 400_000
 
 PIECES = pa.schema(
     [
