@@ -165,13 +165,13 @@ def build_models(store: TableStore) -> DataFrame:
     store.replace(
         "all_birds",
         all_birds(store.table("birds"), store.table("sites"), store.table("species")),
-        origin={"model": "all_birds"},
+        origin={"source_tables": "birds,sites,species"},
     )
     birds = store.table("all_birds")
     birds.createOrReplaceTempView("all_birds_model")
     tickets_model = daily_tickets(store.table("tickets"))
-    store.replace("daily_tickets", tickets_model, origin={"model": "daily_tickets"})
-    store.replace("top_birds_by_year", top_birds_by_year(birds), origin={"model": "top_birds_by_year"})
+    store.replace("daily_tickets", tickets_model, origin={"source_tables": "tickets"})
+    store.replace("top_birds_by_year", top_birds_by_year(birds), origin={"source_tables": "all_birds"})
     return store.profile(["all_birds", "daily_tickets", "top_birds_by_year"]).select(
         F.col("table_name").alias("model"), "num_rows"
     )
@@ -194,6 +194,33 @@ def run_build_models(spark: SparkSession, tables_dir: str) -> DataFrame:
     return build_models(store)
 
 
+# The tables that a full rebuild leaves for its users.
+REBUILT_TABLES = (
+    "species", "sites", "birds", "public_tickets", "public_events", "tickets", "events",
+    "all_birds", "daily_tickets", "top_birds_by_year",
+)
+
+
+def rebuild_report(log: DataFrame) -> DataFrame:
+    """One row per table that a rebuild wrote, from its load log: size and what it was made from."""
+    origins = [
+        F.try_element_at("origin", F.lit(key))
+        for key in ("csv_file_paths", "source_table", "source", "source_tables")
+    ]
+    sources = F.split(F.coalesce(*origins), ",")
+    made_from = F.concat(F.lit("Rebuilt from "), F.size(sources), F.lit(" source(s)"))
+    return log.where(F.col("table_name").isin(*REBUILT_TABLES)).select(
+        "table_name",
+        "num_rows",
+        "column_count",
+        "database_name",
+        "schema_name",
+        "estimated_size",
+        F.coalesce("description", made_from).alias("description"),
+        sources.alias("sources"),
+    )
+
+
 def materialize_all(
     spark: SparkSession,
     archive_list: DataFrame,
