@@ -16,7 +16,7 @@ from fieldmart.plans.models import all_birds, combine_checklists, daily_tickets,
 from fieldmart.session import new_run_id, warehouse_root
 from fieldmart.sources import archives as arc
 from fieldmart.sources.csv_files import combine_csv
-from fieldmart.sources.replication import full_refresh, incremental_by_key, target_name
+from fieldmart.sources.replication import append_new_rows, full_refresh, target_name
 from fieldmart.sources.tables import TableStore
 
 CHECKLIST_ARCHIVES = ("checklist_2020", "checklist_2023")
@@ -80,6 +80,13 @@ def combine_checklist_csvs(store: TableStore, members: DataFrame) -> DataFrame:
     return load_members(store, "birds", csv_members(members, CHECKLIST_ARCHIVES))
 
 
+def replicate_new_events(store: TableStore, source: DataFrame) -> DataFrame:
+    """Add the events that reached the source since the last run to ``public_events``."""
+    return append_new_rows(
+        store, source, target_name("public", "events"), "received_at", "public.events"
+    )
+
+
 def _extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = inputs.read_input(spark, tables_dir, inputs.ARCHIVES)
     members = arc.extract_archives(archives, landing_root(spark))
@@ -136,19 +143,6 @@ def run_copy_events(spark: SparkSession, tables_dir: str) -> DataFrame:
     return store.version(store.copy("public_events", "events"))
 
 
-def run_events_incremental_replication(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Incremental runs from the events source into a new target table of this run.
-
-    The first run copies every row; the second finds nothing above the high-water mark
-    and adds nothing.  Later runs against the grown source reuse the same target name.
-    """
-    source = inputs.read_input(spark, tables_dir, inputs.EVENTS)
-    store = TableStore(spark)
-    target = f"public_events_incremental_{new_run_id()}"
-    incremental_by_key(store, source, target, "event_id", "public.events")
-    return incremental_by_key(store, source, target, "event_id", "public.events")
-
-
 def run_table_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Row count, column count and size of every input table, read where it lies."""
     tables = {name: inputs.read_input(spark, tables_dir, name) for name in inputs.ALL_INPUTS}

@@ -137,20 +137,21 @@ def daily_tickets(tickets: DataFrame) -> DataFrame:
     )
 
 
+def birds_per_year(birds: DataFrame) -> DataFrame:
+    """Total birds per year, name, country and region."""
+    return birds.groupBy(
+        F.year("obs_date").cast("bigint").alias("year"), "bird_name", "country", "region"
+    ).agg(F.sum("species_count").cast("bigint").alias("species_count"))
+
+
 def top_birds_by_year(birds: DataFrame) -> DataFrame:
     """Total birds per year, name, country and region; year ascending, total descending."""
-    return (
-        birds.groupBy(
-            F.year("obs_date").cast("bigint").alias("year"), "bird_name", "country", "region"
-        )
-        .agg(F.sum("species_count").cast("bigint").alias("species_count"))
-        .orderBy(
-            F.col("year").asc_nulls_last(),
-            F.col("species_count").desc_nulls_last(),
-            F.col("bird_name").asc_nulls_last(),
-            F.col("country").asc_nulls_last(),
-            F.col("region").asc_nulls_last(),
-        )
+    return birds_per_year(birds).orderBy(
+        F.col("year").asc_nulls_last(),
+        F.col("species_count").desc_nulls_last(),
+        F.col("bird_name").asc_nulls_last(),
+        F.col("country").asc_nulls_last(),
+        F.col("region").asc_nulls_last(),
     )
 
 

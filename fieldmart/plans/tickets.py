@@ -100,17 +100,6 @@ def run_ticket_age_by_status(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ticket_age_by_status(_tickets(spark, tables_dir))
 
 
-def run_tickets_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the tickets snapshot into a new keyed table of this run.
-
-    Later snapshots are merged with ``upsert_tickets`` into the same table name.
-    """
-    from fieldmart.session import new_run_id
-
-    table = f"tickets_current_{new_run_id()}"
-    return upsert_tickets(TableStore(spark), table, _tickets(spark, tables_dir))
-
-
 # -- reference SQL (DuckDB dialect), used as test oracles ---------------------------
 
 DAILY_TICKETS_BY_DAY_SQL = """
@@ -136,10 +125,3 @@ SELECT status, count(*) AS n_tickets, count(updated_at) AS n_updated,
        avg(date_diff('microsecond', created_at, updated_at) / 3600000000.0) AS avg_hours_to_update
 FROM (SELECT DISTINCT * FROM public_tickets) GROUP BY status
 """
-
-TICKETS_UPSERT_SQL = """
-SELECT * EXCLUDE (rn) FROM (
-  SELECT *, row_number() OVER (PARTITION BY ticket_id
-                               ORDER BY updated_at DESC NULLS LAST) AS rn
-  FROM public_tickets) WHERE rn = 1
-"""

@@ -1,22 +1,21 @@
 """Snapshotting operational database tables into the warehouse.
 
 ``full_refresh`` replaces the target with every source row (deleted source rows
-disappear); ``incremental_by_key`` appends only rows whose key exceeds the greatest key
-already copied.  Sources are DataFrames, so the same jobs work for a JDBC table (see
+disappear); ``append_new_rows`` adds only the rows that a growing source gained since the
+last run.  Sources are DataFrames, so the same jobs work for a JDBC table (see
 ``jdbc_source``) or any other Spark source standing in for one.
 """
 
 from __future__ import annotations
 
-import datetime as _dt
-
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fieldmart.session import new_run_id
 from fieldmart.sources.tables import TableStore
 
-STATE_TABLE = "replication_state"
+# Table properties that record how far a growing source was copied, and into which version.
+MARK = "copied_until"
+MARK_VERSION = "copied_until.version"
 
 
 def target_name(schema: str, table: str) -> str:
@@ -79,43 +78,52 @@ def full_refresh(store: TableStore, source: DataFrame, target: str, source_name:
     return store.version(store.replace(target, source, origin=origin))
 
 
-def _state_rows(store: TableStore, target: str) -> DataFrame | None:
-    if not store.exists(STATE_TABLE):
+def copied_until(store: TableStore, target: str) -> str | None:
+    """The arrival up to which ``target`` is known to be complete, if it was recorded.
+
+    The record names the table version it was made for, so it lapses when another job
+    replaces the table.
+    """
+    properties = {r.key: r.value for r in store.properties(target).collect()}
+    if properties.get(MARK_VERSION) != store.location(target):
         return None
-    return store.table(STATE_TABLE).where(F.col("target") == target)
+    return properties.get(MARK)
 
 
-def incremental_by_key(
-    store: TableStore, source: DataFrame, target: str, key: str, source_name: str
+def append_new_rows(
+    store: TableStore, source: DataFrame, target: str, arrival: str, source_name: str
 ) -> DataFrame:
-    """Append source rows whose ``key`` exceeds the greatest key already copied.
+    """Append every row of a growing source that ``target`` lacks, each as often as it lacks it.
 
-    The high-water mark is the larger of the recorded mark and the greatest key in the
-    target itself, so a run that committed its rows but stopped before recording the
-    mark is not repeated.  The mark is recorded only after the rows are committed.
+    ``arrival`` is the column that says since when a row is in the source.  Only rows that
+    arrived at the recorded mark or later, or at no known time, are read and compared; late
+    events and further deliveries are among them, whatever their keys.  The mark is recorded
+    after the rows are committed.  A run that stopped midway, even within its commit, is made
+    good by the next: what it did write is found in the target and not copied again.
     """
     spark = store.spark
-    marks = []
-    state = _state_rows(store, target)
-    if state is not None:
-        marks.append(state.agg(F.max("high_water_mark")).first()[0])
-    if store.exists(target):
-        marks.append(store.table(target).agg(F.max(key)).first()[0])
-    marks = [m for m in marks if m is not None]
-    mark = max(marks) if marks else None
-    new_rows = source if mark is None else source.where(F.col(key) > F.lit(mark))
-    obs = Observation(f"incr_{target}_{new_run_id()}")
-    observed = new_rows.observe(obs, F.max(key).alias("hwm"), F.count(F.lit(1)).alias("n"))
-    if store.exists(target):
-        observed.select(*store.table(target).columns).write.insertInto(store.qualified(target))
+    if not store.exists(target):
+        store.replace(target, source, origin={"source": source_name, "mode": "incremental"})
+        mark = None
     else:
-        store.replace(target, observed, origin={"source": source_name, "mode": "incremental"})
-    metrics = obs.get
-    new_mark = metrics.get("hwm")
-    if new_mark is not None:
-        row = spark.createDataFrame(
-            [(target, int(new_mark), int(metrics.get("n", 0)), _dt.datetime.now(_dt.timezone.utc).replace(tzinfo=None))],
-            "target string, high_water_mark bigint, rows_copied bigint, recorded_at timestamp_ntz",
+        mark = copied_until(store, target)
+        spark.sql(f"REFRESH TABLE {store.qualified(target)}")
+        copied = store.table(target)
+        missing = _arrived_since(source.select(copied.columns), arrival, mark).exceptAll(
+            _arrived_since(copied, arrival, mark)
         )
-        store.append(STATE_TABLE, row)
+        store.append(target, missing)
+    newest = _arrived_since(store.table(target), arrival, mark).agg(
+        F.max(arrival).cast("string").alias("newest")
+    )
+    newest = newest.first()["newest"]
+    if newest is not None:
+        store.set_properties(target, {MARK: newest, MARK_VERSION: store.location(target)})
     return store.table(target)
+
+
+def _arrived_since(rows: DataFrame, arrival: str, mark: str | None) -> DataFrame:
+    if mark is None:
+        return rows
+    since = F.lit(mark).cast(rows.schema[arrival].dataType)
+    return rows.where(F.col(arrival).isNull() | (F.col(arrival) >= since))

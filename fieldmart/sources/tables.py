@@ -152,6 +152,19 @@ class TableStore:
         return int(obs.get["num_rows"])
 
     # -- metadata ---------------------------------------------------------------
+    def location(self, name: str) -> str:
+        """The folder of the table's current version."""
+        described = self.spark.sql(f"DESCRIBE TABLE EXTENDED {self.qualified(name)}")
+        return described.where(F.col("col_name") == "Location").first()["data_type"]
+
+    def properties(self, name: str) -> DataFrame:
+        """The table's properties as rows ``key, value``."""
+        return self.spark.sql(f"SHOW TBLPROPERTIES {self.qualified(name)}")
+
+    def set_properties(self, name: str, properties: dict[str, str]) -> None:
+        listed = ", ".join(f"'{key}' = '{value}'" for key, value in properties.items())
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET TBLPROPERTIES ({listed})")
+
     def _size_estimate(self, name: str) -> int:
         """The catalog's own size estimate in bytes (from file sizes, no scan)."""
         qualified = self.qualified(name)

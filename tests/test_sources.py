@@ -10,9 +10,10 @@ import zipfile
 import pytest
 from pyspark.sql import functions as F
 
+from fieldmart.plans.tickets import upsert_tickets
 from fieldmart.sources.archives import archive_manifest, extract_archives
 from fieldmart.sources.csv_files import combine_csv, read_csv
-from fieldmart.sources.replication import incremental_by_key, range_predicates
+from fieldmart.sources.replication import append_new_rows, range_predicates
 from fieldmart.sources.tables import TableStore
 
 
@@ -46,19 +47,50 @@ def test_copy_is_independent_and_self_copy_keeps_rows(spark, store):
     assert prof["copy_t"].num_rows == 2 and prof["copy_t"].column_count == 2
 
 
-def test_incremental_replication_copies_each_row_once(spark, store):
-    first = spark.createDataFrame([(1, "a"), (2, "b")], "event_id bigint, v string")
-    grown = first.union(spark.createDataFrame([(3, "c"), (4, "d")], "event_id bigint, v string"))
-    incremental_by_key(store, first, "ev", "event_id", "src")
-    incremental_by_key(store, grown, "ev", "event_id", "src")
-    incremental_by_key(store, grown, "ev", "event_id", "src")
-    assert sorted(store.table("ev").collect()) == sorted(grown.collect())
+EVENT = "event_id bigint, received int, v string"
 
 
-def test_range_predicates_cover_every_key_once():
-    preds = range_predicates("id", 1, 100, 4)
-    assert len(preds) == 4 and "IS NULL" in preds[0]
-    assert range_predicates("id", 5, 5, 8) == ["1 = 1"]
+def _sorted(df):
+    return sorted(map(tuple, df.collect()), key=str)
+
+
+def test_growing_source_is_copied_without_gaps_or_repeats(spark, store):
+    first = [(1, 10, "a"), (5, 20, "b"), (5, 20, "b"), (6, None, "c")]
+    # Stored late under a small key, delivered again, and again at no known time.
+    second = first + [(2, 30, "d"), (5, 30, "b"), (6, None, "c")]
+    third = second + [(2, 30, "d"), (3, 40, None)]
+    for rows in (first, second, second, third, third):
+        source = spark.createDataFrame(rows, EVENT)
+        copied = append_new_rows(store, source, "ev", "received", "src")
+        assert _sorted(copied) == _sorted(source)
+
+
+def test_copy_makes_good_a_half_finished_commit_and_a_replaced_target(spark, store):
+    rows = [(k, 10 * k, "x") for k in range(1, 7)]
+    append_new_rows(store, spark.createDataFrame(rows[:2], EVENT), "ev", "received", "src")
+    # A stopped run left the later rows but not 3 and 4, and recorded nothing.
+    store.append("ev", spark.createDataFrame(rows[4:], EVENT))
+    source = spark.createDataFrame(rows, EVENT)
+    assert _sorted(append_new_rows(store, source, "ev", "received", "src")) == rows
+    store.replace("ev", spark.createDataFrame(rows[3:4], EVENT))
+    assert _sorted(append_new_rows(store, source, "ev", "received", "src")) == rows
+
+
+def test_tickets_merge_to_the_latest_version_in_any_order(spark, store):
+    versions = "ticket_id bigint, updated_at int, status string"
+    batches = [[(1, 5, "open"), (2, None, "new")], [(1, 9, "closed"), (2, 3, "open")], [(3, 1, "new"), (1, 7, "held")]]
+    for name, order in (("forward", [0, 1, 2, 2]), ("backward", [2, 1, 0])):
+        for i in order:
+            merged = upsert_tickets(store, name, spark.createDataFrame(batches[i], versions))
+        assert _sorted(merged) == [(1, 9, "closed"), (2, 3, "open"), (3, 1, "new")]
+
+
+@pytest.mark.parametrize("low, high, parts", [(1, 100, 4), (5, 5, 8), (-3, 3, 3), (1, 3, 10)])
+def test_range_predicates_cover_every_key_once(spark, low, high, parts):
+    keys = spark.createDataFrame([(k,) for k in [None, *range(low - 2, high + 3)]], "id bigint")
+    ranges = range_predicates("id", low, high, parts)
+    read = [r.id for where in ranges for r in keys.where(where).collect()]
+    assert sorted(read, key=str) == sorted((r.id for r in keys.collect()), key=str)
 
 
 def _write(path, text):
