@@ -19,6 +19,7 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
+from itertools import accumulate
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -87,9 +88,15 @@ def find_spans(text: str | None) -> list[tuple[int, int, int, int, int]]:
                 add(1, m.start(), m.end(), m.start())
     for m in HEX.finditer(text):
         add(2, m.start(), m.end(), m.start())
-    certain = [(value_start, end) for _, _, end, value_start, _ in found]
+    # Certain values by their end, each with the earliest start from it on: those that end
+    # before a candidate are passed for good, and of the others one start decides.
+    certain = sorted((end, value_start) for _, _, end, value_start, _ in found)
+    earliest = list(accumulate((start for _, start in reversed(certain)), min))[::-1]
+    passed = 0
     for m in CANDIDATE.finditer(text):
-        covered = any(a < m.end() and m.start() < b for a, b in certain)
+        while passed < len(certain) and certain[passed][0] <= m.start():
+            passed += 1
+        covered = passed < len(certain) and earliest[passed] < m.end()
         if not covered and looks_random(m.group()):
             add(3, m.start(), m.end(), m.start())
     return found

@@ -12,13 +12,16 @@ Finding the links without comparing all pairs:
 2. The 32 counts are held in seven groups of four or five.  Embeddings within distance
    four agree on all counts of at least three of the seven groups.  So every fingerprint is
    put into one grid cell for each choice of three groups, and only cell mates are compared.
-3. Cell mates must pass the Manhattan bound and then the exact bit distance.  A pair that
-   shares several cells is reported in the first of them only.
+3. Cell mates must pass the Manhattan bound and then the exact bit distance.  A pair at most
+   four bits apart has equal bits, not only equal counts, in at least three groups; it is
+   reported in the first such grid only.
 
-A cell that holds more than ``CROWDED`` fingerprints is not compared pair by pair.  Its
-members are joined through midpoints: each one lists all values within half the maximum
-distance, and members listing the same value are linked, since two fingerprints are at
-most four bits apart exactly when some value lies within two bits of both.
+A cell that holds more than ``CROWDED`` fingerprints, as all do in a very large corpus, is
+first split by the bits of its three groups.  What is still crowded then are near copies in
+great number.  They are not compared pair by pair but joined through midpoints: each one
+lists all values within half the maximum distance, and members listing the same value are
+linked, since two fingerprints are at most four bits apart exactly when some value lies
+within two bits of both.
 
 Equal fingerprints are merged before any of this, so exact copies cost nothing more.
 
@@ -114,9 +117,10 @@ def _signed(value: int) -> int:
 
 
 def _grids() -> tuple[list[int], list[list[int]]]:
-    """Per choice of groups that must agree: the mask of their counts, and of each group skipped.
+    """Per choice of groups that must agree: their mask, and that of each group skipped.
 
-    A pair's first shared grid is the one where every skipped group differs.
+    A group's mask covers both its counts and its bits, as a segment's count is held in two
+    bits.  A pair's first shared grid is the one where every skipped group differs.
     """
     edges = [round(32 * g / GROUPS) for g in range(GROUPS + 1)]
     groups = [(1 << 2 * b) - (1 << 2 * a) for a, b in zip(edges, edges[1:])]
@@ -127,41 +131,59 @@ def _grids() -> tuple[list[int], list[list[int]]]:
     return masks, skipped
 
 
-def near_pairs(fingerprints: DataFrame, crowded: int = CROWDED) -> DataFrame:
-    """Links ``(src, dst)`` between the distinct values ``fingerprints(fp)``.
+def shared_cells(members: DataFrame) -> DataFrame:
+    """The rows of ``members(fp, grid, cell)`` that are not alone in their cell, with its ``size``.
 
-    All values at most ``MAX_BITS`` bits apart are linked, directly or, in crowded cells,
-    through the least value near a shared midpoint.
+    Sizes are counted before they are joined, so no task has to hold a whole cell.
     """
-    masks, skipped = _grids()
-    cells = fingerprints.select("fp", F.posexplode(F.lit(masks)).alias("grid", "mask")).select(
-        "fp", "grid", segment_counts(F.col("fp")).bitwiseAND(F.col("mask")).alias("cell")
-    )
-    size = F.count("*").over(Window.partitionBy("grid", "cell"))
-    shared = stored(cells.withColumn("size", size).where(F.col("size") > 1), "shared-cells")
+    sizes = members.groupBy("grid", "cell").agg(F.count("*").alias("size")).where("size > 1")
+    return members.join(sizes, ["grid", "cell"]).select("fp", "grid", "cell", "size")
+
 
-    a, b = shared.where(F.col("size") <= crowded).alias("a"), shared.alias("b")
+def compared(members: DataFrame) -> DataFrame:
+    """Links between cell mates at most ``MAX_BITS`` apart, each in its first shared grid."""
+    masks, skipped = _grids()
+    a, b = members.alias("a"), members.alias("b")
     fp_a, fp_b = F.col("a.fp"), F.col("b.fp")
-    counts_a, counts_b = segment_counts(fp_a), segment_counts(fp_b)
-    skipped_here = F.element_at(F.lit(skipped), F.col("a.grid") + 1)
+    differing = fp_a.bitwiseXOR(fp_b)
+    number = F.col("a.grid") + 1
     first_shared = F.forall(
-        skipped_here, lambda group: counts_a.bitwiseXOR(counts_b).bitwiseAND(group) != 0
+        F.element_at(F.lit(skipped), number), lambda group: differing.bitwiseAND(group) != 0
     )
-    compared = a.join(
+    return a.join(
         b,
         (F.col("a.grid") == F.col("b.grid"))
         & (F.col("a.cell") == F.col("b.cell"))
         & (fp_a < fp_b)
-        & (manhattan(counts_a, counts_b) <= MAX_BITS)
-        & (F.bit_count(fp_a.bitwiseXOR(fp_b)) <= MAX_BITS)
+        & (manhattan(segment_counts(fp_a), segment_counts(fp_b)) <= MAX_BITS)
+        & (F.bit_count(differing) <= MAX_BITS)
+        & (differing.bitwiseAND(F.element_at(F.lit(masks), number)) == 0)
         & first_shared,
     ).select(fp_a.alias("src"), fp_b.alias("dst"))
 
+
+def near_pairs(fingerprints: DataFrame, crowded: int = CROWDED) -> DataFrame:
+    """Links ``(src, dst)`` between the distinct values ``fingerprints(fp)``.
+
+    All values at most ``MAX_BITS`` bits apart are linked, directly or, among near copies in
+    great number, through the least value near a shared midpoint.
+    """
+    masks, _ = _grids()
+    cells = fingerprints.select("fp", F.posexplode(F.lit(masks)).alias("grid", "mask")).select(
+        "fp", "grid", segment_counts(F.col("fp")).bitwiseAND(F.col("mask")).alias("cell")
+    )
+    by_counts = stored(shared_cells(cells), "shared-cells")
+    bits = F.col("fp").bitwiseAND(F.element_at(F.lit(masks), F.col("grid") + 1))
+    split = by_counts.where(F.col("size") > crowded).select("fp", "grid", bits.alias("cell"))
+    by_bits = stored(shared_cells(split), "split-cells")
+    small = F.col("size") <= crowded
+    direct = compared(by_counts.where(small)).unionByName(compared(by_bits.where(small)))
+
     flips = [0]
     for n in range(1, MAX_BITS // 2 + 1):
         flips += [_signed(sum(1 << b for b in chosen)) for chosen in combinations(range(64), n)]
     midpoints = (
-        shared.where(F.col("size") > crowded)
+        by_bits.where(~small)
         .select("fp")
         .distinct()
         .select("fp", F.explode(F.lit(flips)).alias("flip"))
@@ -174,7 +196,7 @@ def near_pairs(fingerprints: DataFrame, crowded: int = CROWDED) -> DataFrame:
         .select("src", F.col("fp").alias("dst"))
         .distinct()
     )
-    return compared.unionByName(through)
+    return direct.unionByName(through)
 
 
 def contracted(links: DataFrame) -> DataFrame:
