@@ -131,13 +131,10 @@ def _grids() -> tuple[list[int], list[list[int]]]:
     return masks, skipped
 
 
-def shared_cells(members: DataFrame) -> DataFrame:
-    """The rows of ``members(fp, grid, cell)`` that are not alone in their cell, with its ``size``.
-
-    Sizes are counted before they are joined, so no task has to hold a whole cell.
-    """
-    sizes = members.groupBy("grid", "cell").agg(F.count("*").alias("size")).where("size > 1")
-    return members.join(sizes, ["grid", "cell"]).select("fp", "grid", "cell", "size")
+def crowded_cells(members: DataFrame, most: int) -> DataFrame:
+    """The cells of ``members(fp, grid, cell)`` with more than ``most`` rows: few, by their size."""
+    sizes = members.groupBy("grid", "cell").agg(F.count("*").alias("size"))
+    return stored(sizes.where(F.col("size") > most).select("grid", "cell"), "crowded-cells")
 
 
 def compared(members: DataFrame) -> DataFrame:
@@ -172,18 +169,20 @@ def near_pairs(fingerprints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     cells = fingerprints.select("fp", F.posexplode(F.lit(masks)).alias("grid", "mask")).select(
         "fp", "grid", segment_counts(F.col("fp")).bitwiseAND(F.col("mask")).alias("cell")
     )
-    by_counts = stored(shared_cells(cells), "shared-cells")
+    place = ["grid", "cell"]
+    crowded_counts = crowded_cells(cells, crowded)
     bits = F.col("fp").bitwiseAND(F.element_at(F.lit(masks), F.col("grid") + 1))
-    split = by_counts.where(F.col("size") > crowded).select("fp", "grid", bits.alias("cell"))
-    by_bits = stored(shared_cells(split), "split-cells")
-    small = F.col("size") <= crowded
-    direct = compared(by_counts.where(small)).unionByName(compared(by_bits.where(small)))
+    split = cells.join(crowded_counts, place, "left_semi").select("fp", "grid", bits.alias("cell"))
+    crowded_bits = crowded_cells(split, crowded)
+    direct = compared(cells.join(crowded_counts, place, "left_anti")).unionByName(
+        compared(split.join(crowded_bits, place, "left_anti"))
+    )
 
     flips = [0]
     for n in range(1, MAX_BITS // 2 + 1):
         flips += [_signed(sum(1 << b for b in chosen)) for chosen in combinations(range(64), n)]
     midpoints = (
-        by_bits.where(~small)
+        split.join(crowded_bits, place, "left_semi")
         .select("fp")
         .distinct()
         .select("fp", F.explode(F.lit(flips)).alias("flip"))
@@ -244,7 +243,9 @@ def contracted(links: DataFrame) -> DataFrame:
 
 def components(prints: DataFrame) -> DataFrame:
     """``prints(doc_id, fp)`` with ``component_id``: the least ``doc_id`` that links reach."""
-    classes = prints.groupBy("fp").agg(F.min("doc_id").alias("least_id"))
+    classes = stored(
+        prints.groupBy("fp").agg(F.min("doc_id").alias("least_id")), "fingerprint-classes"
+    )
     links = stored(near_pairs(classes.select("fp")), "near-fingerprints")
     linked = contracted(links).withColumnRenamed("node", "fp")
     grouped = classes.join(linked, "fp", "left").select(
