@@ -301,12 +301,12 @@ def test_replayed_batch_leaves_current_counts_unchanged(spark, store):
 
 
 def test_validity_model_scores_every_row(spark):
-    birds = models.read_birds(spark, tables_dir(SCALE))
+    birds = models.read_birds(spark, tables_dir("sf0.1"))
     result = train_and_score(birds, tempfile.mkdtemp(prefix="model-", dir="/tmp"))
     scores = result.scores
     assert scores.count() == birds.count()
     assert scores.where((F.col("p_valid") < 0) | (F.col("p_valid") > 1) | F.col("p_valid").isNull()).count() == 0
-    assert result.held_out_auc is None or 0.0 <= result.held_out_auc <= 1.0
+    assert result.held_out_auc >= 0.65
 
 
 def test_hashtag_pairs_of_a_post_with_many_tags(spark):
