@@ -5,7 +5,8 @@ Every line of a text is judged on its own.  A line fails when it is
 * navigation: items set apart by ``|``, ``>``, ``»``, ``·`` or ``•``, or a lone menu word;
 * boilerplate: a cookie, script, log-in or rights notice;
 * badly punctuated: many words carry noise marks (``***``, ``$$$``, ``!!``), or a line of
-  several words has no closing mark.
+  several words holds no finished sentence.  A paragraph that is wrapped over several lines
+  is judged as one line, and one that only breaks off at its end stays whole.
 
 The failing lines are removed.  A document is kept when it has enough words, does not
 repeat itself and keeps most of its text.
@@ -16,6 +17,8 @@ of any length; repeated documents are judged alike; an empty table gives no rows
 
 from __future__ import annotations
 
+import re
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
@@ -32,7 +35,13 @@ MAX_LOST_PERCENT = 50
 
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
-CLOSING_MARKS = tuple(".!?…:;\"'”’»)]}*。！？")
+CLOSING_MARKS = tuple(".!?…:;\"'”’»)]}*。！？।॥؟۔")
+# The end of a sentence inside a line; the dot after a single letter belongs to an initial.
+SENTENCE_END = re.compile(r"""(?:(?<!\b\w)\.|[!?…])["'”’»)\]]*+(?=\s|$)|[。！？।॥؟۔]""")
+# Words up to the last such end that make a finished sentence rather than an abbreviation.
+MIN_FINISHED_WORDS = 3
+# Characters of the widest line that may go on in the next one.
+WIDEST_WRAPPED = 200
 
 # Marks that set menu items apart, and doubled marks that only noise carries.
 SEPARATORS = (" | ", " > ", " » ", " · ", " • ")
@@ -66,23 +75,90 @@ JUDGED = T.StructType(
 )
 
 
-def failed_rule(line: str, n_words: int) -> str | None:
-    """The rule that a line of ``n_words`` words fails: navigation, boilerplate, punctuation."""
+def holds_sentence(line: str) -> bool:
+    """Whether a line is closed at its end or has a finished sentence before it."""
+    if line.rstrip().endswith(CLOSING_MARKS):
+        return True
+    end = 0
+    for mark in SENTENCE_END.finditer(line):
+        end = mark.end()
+    finished = line[:end]
+    return len(finished.split()) >= MIN_FINISHED_WORDS or 2 * end > len(line)
+
+
+def goes_on(line: str, following: str, width: int) -> bool:
+    """Whether a sentence of ``line`` is wrapped into the line ``following``.
+
+    Either that line starts in lower case, or its first word had no room in ``width``.
+    """
+    line = line.rstrip()
+    if len(line) > WIDEST_WRAPPED or line.endswith(CLOSING_MARKS):
+        return False
+    first = following.split(maxsplit=1)[0]
+    return first[0].islower() or len(line) + 1 + len(first) > width
+
+
+def paragraphs(lines: list[str]) -> list[list[str]]:
+    """Neighbouring lines without a blank one between, grouped where a sentence goes on."""
+    width = max((len(line.rstrip()) for line in lines), default=0)
+    groups: list[list[str]] = []
+    for line in lines:
+        if groups and goes_on(groups[-1][-1], line, width):
+            groups[-1].append(line)
+        else:
+            groups.append([line])
+    return groups
+
+
+def failed_marks(line: str, n_words: int) -> str | None:
+    """The rule on menus and noise marks that a line of ``n_words`` words fails."""
     if 4 * sum(map(line.count, SEPARATORS)) >= max(n_words, 4):
         return "navigation"
     lowered = line.lower()
     if n_words <= 3 and lowered.strip(" .:\t\r") in MENU_WORDS:
         return "navigation"
+    if 4 * sum(map(line.count, NOISE_MARKS)) >= max(n_words, 4):
+        return "punctuation"
+    return None
+
+
+def failed_wording(paragraph: str) -> str | None:
+    """The rule on notices and sentences that a paragraph, joined to one line, fails."""
+    lowered = paragraph.lower()
     for notice in NOTICES:
         if notice in lowered:
             return "boilerplate"
-    if 4 * sum(map(line.count, NOISE_MARKS)) >= max(n_words, 4):
-        return "punctuation"
-    if n_words >= 5 and not line.rstrip().endswith(CLOSING_MARKS):
+    if len(paragraph.split()) >= 5 and not holds_sentence(paragraph):
         return "punctuation"
     return None
 
 
+def passing_lines(lines: list[str]) -> list[bool]:
+    """For each line of a text whether it stays; blank lines do."""
+    stays = [True] * len(lines)
+    block: list[int] = []
+
+    def judge_block() -> None:
+        at = 0
+        for group in paragraphs([lines[i] for i in block]):
+            if failed_wording(" ".join(group) if len(group) > 1 else group[0]):
+                for i in block[at : at + len(group)]:
+                    stays[i] = False
+            at += len(group)
+        block.clear()
+
+    for i, line in enumerate(lines):
+        if not line.strip():
+            judge_block()
+        elif failed_marks(line, len(line.split())):
+            stays[i] = False
+            judge_block()
+        else:
+            block.append(i)
+    judge_block()
+    return stays
+
+
 def repeated_words(words: list[bytes]) -> int:
     """Words lying in a window of three words that occurs at least twice among ``words``."""
     if len(words) < 4:
@@ -113,16 +189,15 @@ def judge_text(text: str | None) -> dict:
     word_chars = len(text) - sum(map(text.count, SPACES))
     seen: set[str] = set()
     kept_lines, n_dup_lines, lost = [], 0, 0
-    for line in text.split("\n"):
-        if not line.strip(SPACES):
+    lines = text.split("\n")
+    for line, stays in zip(lines, passing_lines(lines)):
+        if line.strip(SPACES):
+            n_dup_lines += line in seen
+            seen.add(line)
+        if stays:
             kept_lines.append(line)
-            continue
-        n_dup_lines += line in seen
-        seen.add(line)
-        if failed_rule(line, len(line.split())):
-            lost += len(line) - sum(map(line.count, SPACES))
         else:
-            kept_lines.append(line)
+            lost += len(line) - sum(map(line.count, SPACES))
     repeated = repeated_words(words)
     base_failed = len(words) < MIN_WORDS or 100 * repeated > MAX_REPEATED_PERCENT * len(words)
     return {

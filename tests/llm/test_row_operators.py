@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import os
 import random
+import textwrap
 
 import pytest
 from pyspark.sql import functions as F
@@ -81,6 +82,20 @@ def test_quality_rules_remove_lines_and_reject_what_loses_too_much(spark):
     assert quality_rules.keep_clean(docs.where("false")).count() == 0
 
 
+def test_unfinished_ends_and_wrapped_prose_are_kept():
+    # Prose made up for the test.
+    sentences = [f"The {k} owls of Nordheim{k} left their Tree{k} before anyone{k} saw them{k}." for k in range(12)]
+    paragraph = " ".join(sentences)
+    wrapped = "\n".join(textwrap.wrap(paragraph, 60))
+    unclosed = "\n".join(textwrap.wrap(paragraph.replace(".", ",")[:-1] + ".", 60))
+    for text in (paragraph + " Further", paragraph[:-20], wrapped, unclosed):
+        judged = quality_rules.judge_text(text)
+        assert judged["kept"] and judged["lost_chars"] == 0 and judged["clean_text"] == text
+    heading = "Winter offers for all garden friends"
+    for text in (f"{heading}\n{paragraph}", f"{paragraph}\n{heading}", f"{wrapped}\n\n{heading}"):
+        assert heading not in quality_rules.judge_text(text)["clean_text"]
+
+
 def test_chat_rendering_reads_back_exactly():
     random.seed(1)
     parts = ["<", "|", ">", "\\", "s>", "/", "[", "INST]", "x", "\n", "</s>", "<|", "|>\n", "<<SYS>>"]
