@@ -3,7 +3,7 @@
 Every line of a text is judged on its own.  A line fails when it is
 
 * navigation: items set apart by ``|``, ``>``, ``»``, ``·`` or ``•``, or a lone menu word;
-* boilerplate: a cookie, script, log-in or rights notice;
+* boilerplate: a cookie, script, log-in or rights notice, but not prose that mentions one;
 * badly punctuated: many words carry noise marks (``***``, ``$$$``, ``!!``), or a line of
   several words holds no finished sentence.  A paragraph that is wrapped over several lines
   is judged as one line, and one that only breaks off at its end stays whole.
@@ -56,8 +56,10 @@ NOTICES = (
     "use cookies", "uses cookies", "accept cookies", "our cookies", "cookie policy",
     "cookie settings", "enable javascript", "all rights reserved", "terms of use",
     "terms of service", "privacy policy", "subscribe to our", "sign up for our newsletter",
-    "lorem ipsum",
+    "lorem ipsum", "dolor sit amet", "ut enim ad minim", "duis aute irure", "excepteur sint",
 )
+# A line of so many words that holds a notice phrase is a notice.
+MAX_NOTICE_WORDS = 20
 
 
 JUDGED = T.StructType(
@@ -86,6 +88,22 @@ def holds_sentence(line: str) -> bool:
     return len(finished.split()) >= MIN_FINISHED_WORDS or 2 * end > len(line)
 
 
+def is_notice(line: str) -> bool:
+    """Whether a line is short and holds a notice phrase, or mostly sentences that hold one."""
+    lowered = line.lower()
+    if not any(notice in lowered for notice in NOTICES):
+        return False
+    if len(line.split()) <= MAX_NOTICE_WORDS:
+        return True
+    start = in_notices = 0
+    for end in [m.end() for m in SENTENCE_END.finditer(lowered)] + [len(lowered)]:
+        sentence = lowered[start:end]
+        if any(notice in sentence for notice in NOTICES):
+            in_notices += len(sentence)
+        start = end
+    return 2 * in_notices > len(lowered)
+
+
 def goes_on(line: str, following: str, width: int) -> bool:
     """Whether a sentence of ``line`` is wrapped into the line ``following``.
 
@@ -124,10 +142,8 @@ def failed_marks(line: str, n_words: int) -> str | None:
 
 def failed_wording(paragraph: str) -> str | None:
     """The rule on notices and sentences that a paragraph, joined to one line, fails."""
-    lowered = paragraph.lower()
-    for notice in NOTICES:
-        if notice in lowered:
-            return "boilerplate"
+    if is_notice(paragraph):
+        return "boilerplate"
     if len(paragraph.split()) >= 5 and not holds_sentence(paragraph):
         return "punctuation"
     return None

@@ -96,6 +96,18 @@ def test_unfinished_ends_and_wrapped_prose_are_kept():
         assert heading not in quality_rules.judge_text(text)["clean_text"]
 
 
+def test_prose_that_mentions_a_notice_is_kept():
+    # Prose and notices made up for the test.
+    sentences = [f"Court{k} number{k} heard{k} what{k} the{k} lawyers{k} said{k}." for k in range(12)]
+    article = " ".join(sentences[:6] + ["Its privacy policy and terms of use were unclear."] + sentences[6:])
+    notice = ("We use cookies to show you offers, to count visits and to learn which of our many pages "
+              "you and other visitors like best on this site.")
+    assert quality_rules.judge_text(article)["clean_text"] == article
+    for line in (notice, "\n".join(textwrap.wrap(notice, 50)), "All rights reserved."):
+        judged = quality_rules.judge_text(f"{article}\n\n{line}")
+        assert judged["kept"] and judged["clean_text"] == article + "\n"
+
+
 def test_chat_rendering_reads_back_exactly():
     random.seed(1)
     parts = ["<", "|", ">", "\\", "s>", "/", "[", "INST]", "x", "\n", "</s>", "<|", "|>\n", "<<SYS>>"]
