@@ -2,7 +2,7 @@
 
 Three patterns always count as secrets: an assignment to a password-like name, an access
 key id, and a long run of hexadecimal digits.  Beyond them, any long token that mixes
-letters and digits is a candidate.  A candidate says little on its own, so its hash is
+letters and digits, or capital and small letters, and does not read like words is a candidate.  A candidate says little on its own, so its hash is
 counted over the whole corpus: a value held by several owners is an example that people
 copy, while a value seen with a single owner looks like that owner's live credential and
 is reported as ``owned``.
@@ -42,9 +42,25 @@ ASSIGN = re.compile(
 )
 ACCESS = re.compile(r"AKIA[A-Z0-9]+")
 HEX = re.compile(r"[0-9a-f]{32,}")
+RISE = re.compile(r"[a-z][A-Z]")
 CANDIDATE = re.compile(r"(?<![A-Za-z0-9+/_=-])[A-Za-z0-9+/_=-]{20,}")
-MIN_DIGITS = 4
+MIN_LENGTH = 20
 MIN_ENTROPY = 3.5
+# So many digits make a token random however its letters read.
+SURE_DIGITS = 4
+# Capitals after a small letter in a token without digits; names in camel case have some too.
+MIN_RISES = 3
+# Letter pairs that make up about 87% of those in English prose, and 23% of random ones.
+WORD_PAIRS = frozenset(
+    (
+        "ab ac ad ag ai al am an ap ar as at be bl bu ca ce ch ci ck cl co ct cu da de di do ea ec "
+        "ed ee ef ei el em en ep er es et ex fa fi fo fr ge ha he hi ho ia ib ic id ie if ig il im in "
+        "io ir is it iv ke la le lf li ll lo lt lu ly ma me mi mo mp na nc nd ne ng ni no ns nt ob oc "
+        "od ol om on op or os ot ou ov ow pa pe pl po pr pt qu ra re rg ri rm rn ro rr rs rt ry sc se "
+        "sh si so sp ss st su ta te th ti to tr ts tu ty ue ul um un ur us ut va ve wh wi wo xt yo"
+    ).split()
+)
+MIN_WORD_SHARE = 0.6
 
 SPAN = T.StructType(
     [
@@ -58,10 +74,27 @@ SPAN = T.StructType(
 SPANS = T.ArrayType(SPAN)
 
 
+def reads_like_words(value: str) -> bool:
+    """Whether most neighbouring letters are pairs that words are made of."""
+    lowered = value.lower()
+    pairs = [a + b for a, b in zip(lowered, lowered[1:]) if a.isalpha() and b.isalpha()]
+    return sum(pair in WORD_PAIRS for pair in pairs) >= MIN_WORD_SHARE * len(pairs)
+
+
+def mixes_kinds(value: str) -> bool:
+    """Whether a token mixes letters with digits, or small letters with capitals, at random."""
+    digits = sum(map(value.count, "0123456789"))
+    if digits >= SURE_DIGITS:
+        return any(c.isalpha() for c in value)
+    if not digits and len(RISE.findall(value)) < MIN_RISES:
+        return False
+    # A name may stand before the value, as in ``name=value``.
+    return any(len(v) >= MIN_LENGTH and not reads_like_words(v) for v in value.split("="))
+
+
 def looks_random(value: str) -> bool:
-    """Whether a token mixes letters and digits and spreads over many characters."""
-    digits = sum(c.isdigit() for c in value)
-    if digits < MIN_DIGITS or not any(c.isalpha() for c in value):
+    """Whether a token mixes kinds of characters and spreads over many of them."""
+    if not mixes_kinds(value):
         return False
     shares = [n / len(value) for n in Counter(value).values()]
     return -sum(p * math.log2(p) for p in shares) >= MIN_ENTROPY
