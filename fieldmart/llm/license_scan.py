@@ -1,15 +1,15 @@
 """Licences recognised by their sentences.
 
-Licence texts differ in layout, names and years, but their sentences are fixed.  A text is cut
-into sentences, each is normalised (lower case, letters, digits and dots only), and known
-sentences become identifiers.  The identifiers of a text, in order, are then matched against
-licence rules: each rule is a sequence of identifiers, and where several fit at one place the
+Licence texts differ in layout, names and years, but their sentences are fixed.  A text is
+reduced to its running words (lower case, letters and digits only), so that neither line breaks
+nor comment signs part a sentence.  Known sentences are looked up in them and become
+identifiers.  The identifiers of a text, in order, are then matched against licence rules: each rule is a sequence of identifiers, and where several fit at one place the
 longest wins, so a full licence text is not taken for the shorter one that it contains.
 
 Everything is an expression over one row, so a scan needs no shuffle.
 
-Defined cases: a NULL or empty text has no licences; sentences that are not known are skipped
-and do not interrupt a sequence; a licence stated twice is listed twice in ``found`` and once
+Defined cases: a NULL or empty text has no licences; words between known sentences are
+skipped and do not interrupt a sequence; a licence stated twice is listed twice in ``found`` and once
 in ``licenses``; a text may be of any length.
 """
 
@@ -22,8 +22,7 @@ from fieldmart.plans.inputs import read_input
 
 # Sentences of widely used licences and licence notices, normalised, by identifier.
 SENTENCES = {
-    "apache-notice": "licensed under the apache license version 2.0",
-    "apache-notice-the-license": "licensed under the apache license version 2.0 the license",
+    "apache-notice": "licensed under the apache license version 2 0",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-basis": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
     "mit-notice": "released under the mit license",
@@ -38,18 +37,18 @@ SENTENCES = {
     "gpl3-notice": "this work is licensed under the gnu general public license version 3",
     "gpl-later-3": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
     "gpl-later-2": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "mpl2-notice": "this source code form is subject to the terms of the mozilla public license v. 2.0",
-    "cc-by": "licensed under cc by 4.0",
-    "cc-by-sa": "licensed under cc by sa 4.0",
-    "cc-by-nc": "licensed under cc by nc 4.0",
+    "mpl2-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
+    "cc-by": "licensed under cc by 4 0",
+    "cc-by-sa": "licensed under cc by sa 4 0",
+    "cc-by-nc": "licensed under cc by nc 4 0",
     "cc0": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
 }
 
 # Ordered sentences that state a licence, with its SPDX identifier.
 RULES = [
     (["apache-notice"], "Apache-2.0"),
-    (["apache-notice-the-license", "apache-compliance", "apache-basis"], "Apache-2.0"),
-    (["apache-notice-the-license", "apache-compliance"], "Apache-2.0"),
+    (["apache-notice", "apache-compliance", "apache-basis"], "Apache-2.0"),
+    (["apache-notice", "apache-compliance"], "Apache-2.0"),
     (["mit-notice"], "MIT"),
     (["mit-licensed"], "MIT"),
     (["mit-grant", "mit-keep-notice"], "MIT"),
@@ -66,17 +65,17 @@ RULES = [
     (["cc0"], "CC0-1.0"),
 ]
 
-# A sentence ends after a closing mark, at an empty line, before a list item, or where a new
-# line starts with a capitalised word.  Other line breaks lie inside a wrapped sentence.
-SENTENCE_END = r"(?<=[.;:!?])\s+|\n\s*\n|\n(?=\s*(?:\p{Lu}\p{Ll}|[*-]|\d+\.))"
-# Longer than any known sentence, with room for layout.
-LONGEST = 2000
+# Every known sentence has one of these; other texts need no search.
+HINT = r"licen[sc]e|permission|redistribution|copyright"
+# Comment signs that are words; all others go with the punctuation.
+COMMENT_WORDS = r"(?m)^[ \t]*(?:dnl|rem)\b"
 
 
-def normalised(sentence: Column) -> Column:
-    """Lower-cased words of a sentence, without list marks and the dot that ends it."""
-    words = F.regexp_replace(F.lower(sentence), r"[^\p{L}\p{N}.]+", " ")
-    return F.regexp_replace(words, r"^\s*(?:\d+\.\s+)?|[\s.]+$", "")
+def running_words(text: Column) -> Column:
+    """The lower-cased words of a text with single spaces between them."""
+    return F.regexp_replace(
+        F.regexp_replace(F.lower(text), COMMENT_WORDS, " "), r"[^\p{L}\p{N}]+", " "
+    )
 
 
 def _letters() -> dict[str, str]:
@@ -88,14 +87,24 @@ def _lookup(entries: dict[str, str], key: Column) -> Column:
     return F.try_element_at(F.create_map(*[F.lit(x) for e in entries.items() for x in e]), key)
 
 
+def _identified(sentence: Column, letters: dict[str, str]) -> Column:
+    """The letter of the first known sentence that ``sentence`` is."""
+    return F.coalesce(
+        *[F.when(sentence.rlike(f"^(?:{SENTENCES[name]})$"), c) for name, c in letters.items()]
+    )
+
+
 def find_licenses(text: Column | str) -> Column:
     """The SPDX identifiers of the licences that a text states, in order, with repeats."""
     letters = _letters()
-    known = {sentence: letters[name] for name, sentence in SENTENCES.items()}
     rules = {"".join(letters[name] for name in names): spdx for names, spdx in RULES}
     text = F.col(text) if isinstance(text, str) else text
-    short = F.filter(F.split(text, SENTENCE_END), lambda s: F.length(s) <= LONGEST)
-    sequence = F.array_join(F.transform(short, lambda s: _lookup(known, normalised(s))), "")
+    any_sentence = rf"(?<!\S)(?:{'|'.join(SENTENCES.values())})(?!\S)"
+    sentences = F.when(
+        F.lower(text).rlike(HINT),
+        F.regexp_extract_all(running_words(text), F.lit(any_sentence), F.lit(0)),
+    )
+    sequence = F.array_join(F.transform(sentences, lambda s: _identified(s, letters)), "")
     longest_first = "|".join(sorted(rules, key=len, reverse=True))
     stated = F.regexp_extract_all(sequence, F.lit(longest_first), F.lit(0))
     return F.transform(F.coalesce(stated, F.array()), lambda s: _lookup(rules, s))

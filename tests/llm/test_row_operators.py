@@ -170,3 +170,24 @@ def test_longest_license_rule_wins(spark):
     df = spark.createDataFrame([(full,), (short,)], "text string")
     found = df.select(F.array_join(license_scan.find_licenses("text"), ",")).collect()
     assert [r[0] for r in found] == ["BSD-3-Clause", "BSD-2-Clause"]
+
+
+GPL_NOTICE = """This program is free software; you can redistribute it and/or modify it under the terms of
+the GNU General Public License as published by the Free Software Foundation; either version 2 of the
+License, or (at your option) any later version."""
+
+
+def test_wrapped_and_commented_licenses_are_found(spark):
+    whole = {spdx: names for names, spdx in license_scan.RULES}
+    texts = {"GPL-2.0-or-later": GPL_NOTICE}
+    for spdx in ("MIT", "ISC", "BSD-2-Clause"):
+        texts[spdx] = ". ".join(license_scan.SENTENCES[n].capitalize() for n in whole[spdx]) + "."
+    rows = []
+    for spdx, text in texts.items():
+        for width in (40, 72):
+            lines = textwrap.wrap(text, width)
+            rows += [(spdx, "\n".join(lines)), (spdx, "/*\n * " + "\n * ".join(lines) + "\n */\nint main();"),
+                     (spdx, "# " + "\n# ".join(lines)), (spdx, "dnl " + "\ndnl ".join(lines))]
+    df = spark.createDataFrame(rows, "spdx string, text string")
+    for row in df.select("spdx", license_scan.find_licenses("text").alias("found")).collect():
+        assert row.found == [row.spdx]
