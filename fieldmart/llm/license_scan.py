@@ -20,13 +20,91 @@ from pyspark.sql import functions as F
 
 from fieldmart.plans.inputs import read_input
 
-# Sentences of widely used licences and licence notices, normalised, by identifier.
+# What leads to a licence's name in a notice, whatever the subject is called.
+UNDER = (
+    r"(?:licen[sc]ed|released|(?:re)?distributed?|available|published|provided|shared|covered|modify|use)"
+    r"(?: \S+){0,4}? under(?: the)?(?: terms(?: and conditions)? of)?(?: the| an?)?"
+)
+LATER = r"(?: of the licen[sc]e)? or(?: at your option)?(?: any)? (?:later|newer)(?: version)?"
+PUBLISHED = r"(?: as published by the free software foundation)?(?: either)?"
+# A holder's name in a sentence that is fixed otherwise.
+NAME = r"(?: \S+){1,30}?"
+
+
+def _version(number: str) -> str:
+    """``number`` as in ``version 2.0``, ``v2`` or ``2``, but not the start of a longer one."""
+    digits = number.replace(".", " ").removesuffix(" 0")
+    return rf"(?: version| v|v)? ?{digits}(?: 0)?(?! [1-9](?!\S))"
+
+
+def _notice(spdx: str, name: str) -> str:
+    """A statement that something is under the licence ``name``, or the tag with its identifier."""
+    tag = spdx.lower().replace("-", " ").replace(".", " ").removesuffix(" only")
+    return rf"{UNDER} {name}|spdx license identifier {tag}(?: only)?"
+
+
+def _gnu_notices() -> dict[str, str]:
+    """Notices of the GNU licences by version, those with later versions first."""
+    families = {
+        "AGPL": (r"(?:gnu )?(?:affero general public licen[sc]e|agpl)", ["3.0"]),
+        "LGPL": (r"(?:gnu )?(?:(?:lesser|library) general public licen[sc]e|lgpl)", ["2.0", "2.1", "3.0"]),
+        "GPL": (r"(?:gnu )?(?:general public licen[sc]e|gpl)", ["1.0", "2.0", "3.0"]),
+    }
+    notices = {}
+    for ending, suffix in (("or-later", LATER), ("only", "")):
+        for family, (name, numbers) in families.items():
+            name = rf"{name}(?: a?l?gpl)?"
+            for number in numbers:
+                digits = number.replace(".", " ").removesuffix(" 0")
+                stated = (
+                    rf"(?:{name}{PUBLISHED}{_version(number)}{suffix}"
+                    rf"|version {digits}(?: 0)?{suffix} of the {name})"
+                )
+                notices[f"{family}-{number}-{ending}"] = _notice(f"{family}-{number}-{ending}", stated)
+    return notices
+
+
+def _creative_commons() -> dict[str, str]:
+    parts = {
+        "BY": "", "BY-SA": " (?:sa|share ?alike)", "BY-ND": " (?:nd|no ?deriv(?:ative)?s)",
+        "BY-NC": " (?:nc|non ?commercial)",
+        "BY-NC-SA": " (?:nc|non ?commercial) (?:sa|share ?alike)",
+        "BY-NC-ND": " (?:nc|non ?commercial) (?:nd|no ?deriv(?:ative)?s)",
+    }
+    return {
+        f"CC-{part}-{number}": _notice(
+            f"CC-{part}-{number}",
+            rf"(?:cc|creative commons) (?:by|attribution){words}(?: licen[sc]e)?{_version(number)}",
+        )
+        for part, words in parts.items()
+        for number in ("2.0", "2.5", "3.0", "4.0")
+    }
+
+
+# Notices that state a licence on their own, by SPDX identifier.
+NOTICES = {
+    "Apache-2.0": _notice("Apache-2.0", rf"apache(?: software)?(?: licen[sc]e)?{_version('2.0')}"),
+    "MIT": _notice("MIT", r"(?:mit|expat)(?: x11)? licen[sc]e"),
+    "ISC": _notice("ISC", r"isc licen[sc]e"),
+    "BSD-2-Clause": _notice("BSD-2-Clause", r"(?:bsd 2 clause|2 clause bsd|simplified bsd) licen[sc]e"),
+    "BSD-3-Clause": _notice("BSD-3-Clause", r"(?:bsd 3 clause|3 clause bsd|new bsd|modified bsd) licen[sc]e"),
+    "MPL-2.0": rf"{_notice('MPL-2.0', rf'(?:mozilla public licen[sc]e|mpl){_version("2.0")}')}"
+    r"|subject to the terms of the mozilla public license v 2 0",
+    "EPL-1.0": _notice("EPL-1.0", rf"(?:eclipse public licen[sc]e|epl){_version('1.0')}"),
+    "EPL-2.0": _notice("EPL-2.0", rf"(?:eclipse public licen[sc]e|epl){_version('2.0')}"),
+    "Unlicense": rf"{_notice('Unlicense', 'unlicense')}"
+    r"|this is free and unencumbered software released into the public domain",
+    "CC0-1.0": rf"{_notice('CC0-1.0', rf'(?:cc0|creative commons zero)(?: licen[sc]e)?(?:{_version("1.0")})?')}"
+    rf"|to the extent possible under law{NAME} waived all copyright and related or neighboring rights to{NAME}",
+    **_gnu_notices(),
+    **_creative_commons(),
+}
+
+# Sentences of licence texts in running words, by identifier.
 SENTENCES = {
-    "apache-notice": "licensed under the apache license version 2 0",
+    "apache-text": "apache license version 2 0 january 2004",
     "apache-compliance": "you may not use this file except in compliance with the license",
     "apache-basis": "unless required by applicable law or agreed to in writing software distributed under the license is distributed on an as is basis without warranties or conditions of any kind either express or implied",
-    "mit-notice": "released under the mit license",
-    "mit-licensed": "licensed under the mit license",
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to permit persons to whom the software is furnished to do so subject to the following conditions",
     "mit-keep-notice": "the above copyright notice and this permission notice shall be included in all copies or substantial portions of the software",
     "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and this permission notice appear in all copies",
@@ -34,53 +112,89 @@ SENTENCES = {
     "bsd-source": "redistributions of source code must retain the above copyright notice this list of conditions and the following disclaimer",
     "bsd-binary": "redistributions in binary form must reproduce the above copyright notice this list of conditions and the following disclaimer in the documentation and or other materials provided with the distribution",
     "bsd-endorsement": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
-    "gpl3-notice": "this work is licensed under the gnu general public license version 3",
-    "gpl-later-3": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 3 of the license or at your option any later version",
-    "gpl-later-2": "you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software foundation either version 2 of the license or at your option any later version",
-    "mpl2-notice": "this source code form is subject to the terms of the mozilla public license v 2 0",
-    "cc-by": "licensed under cc by 4 0",
-    "cc-by-sa": "licensed under cc by sa 4 0",
-    "cc-by-nc": "licensed under cc by nc 4 0",
-    "cc0": "to the extent possible under law the author has waived all copyright and related or neighboring rights to this work",
+    "agpl-3-text": "gnu affero general public license version 3 19 november 2007",
+    "lgpl-2-text": "gnu library general public license version 2 june 1991",
+    "lgpl-2.1-text": "gnu lesser general public license version 2 1 february 1999",
+    "lgpl-3-text": "gnu lesser general public license version 3 29 june 2007",
+    "gpl-1-text": "gnu general public license version 1 february 1989",
+    "gpl-2-text": "gnu general public license version 2 june 1991",
+    "gpl-3-text": "gnu general public license version 3 29 june 2007",
+    "gpl-3-combined": "combine any covered work with a work licensed under version 3 of the gnu general public license",
+    "mpl-2-text": "mozilla public license version 2 0 1 definitions",
+    "epl-1-text": "eclipse public license v 1 0 the accompanying program is provided under the terms of this eclipse public license",
+    "epl-2-text": "eclipse public license v 2 0 the accompanying program is provided under the terms of this eclipse public license",
+    "cc0-text": "cc0 1 0 universal",
 }
+# Wording that differs between copies of a sentence, and what may stand in its place.
+VARIANTS = {
+    "use this file except": r"use (?:this|these) \S+ except",
+    "permission notice shall": "permission notice(?: including the next paragraph)? shall",
+    "modify and or distribute": "modify and(?: or)? distribute",
+    "redistribution and use in": "redistribution and use(?: of this software)? in",
+    "neither the name of the copyright holder nor the names of its contributors may":
+        rf"(?:neither )?the names?(?: of)?{NAME} may(?: not)?",
+    "without specific prior": "without(?: specific)? prior",
+    "the gnu general public license": "the gnu (?:affero )?general public license",
+}
+
 
-# Ordered sentences that state a licence, with its SPDX identifier.
-RULES = [
-    (["apache-notice"], "Apache-2.0"),
-    (["apache-notice", "apache-compliance", "apache-basis"], "Apache-2.0"),
-    (["apache-notice", "apache-compliance"], "Apache-2.0"),
-    (["mit-notice"], "MIT"),
-    (["mit-licensed"], "MIT"),
+def _pattern(sentence: str) -> str:
+    for wording, variants in VARIANTS.items():
+        sentence = sentence.replace(wording, variants)
+    return sentence
+
+
+PATTERNS = {name: _pattern(sentence) for name, sentence in SENTENCES.items()} | NOTICES
+
+# Ordered sentences that state a licence, with its SPDX identifier.  The full GNU, Apache and
+# Mozilla texts end with a model notice, which belongs to the text.
+RULES = [([spdx], spdx) for spdx in NOTICES] + [
+    (["Apache-2.0", "apache-compliance", "apache-basis"], "Apache-2.0"),
+    (["Apache-2.0", "apache-compliance"], "Apache-2.0"),
+    (["apache-text"], "Apache-2.0"),
+    (["apache-text", "Apache-2.0", "apache-compliance", "apache-basis"], "Apache-2.0"),
     (["mit-grant", "mit-keep-notice"], "MIT"),
     (["isc-grant"], "ISC"),
     (["bsd-conditions", "bsd-source", "bsd-binary"], "BSD-2-Clause"),
     (["bsd-conditions", "bsd-source", "bsd-binary", "bsd-endorsement"], "BSD-3-Clause"),
-    (["gpl3-notice"], "GPL-3.0-only"),
-    (["gpl-later-3"], "GPL-3.0-or-later"),
-    (["gpl-later-2"], "GPL-2.0-or-later"),
-    (["mpl2-notice"], "MPL-2.0"),
-    (["cc-by"], "CC-BY-4.0"),
-    (["cc-by-sa"], "CC-BY-SA-4.0"),
-    (["cc-by-nc"], "CC-BY-NC-4.0"),
-    (["cc0"], "CC0-1.0"),
+    (["agpl-3-text"], "AGPL-3.0-only"),
+    (["agpl-3-text", "gpl-3-combined", "AGPL-3.0-or-later"], "AGPL-3.0-only"),
+    (["lgpl-2-text"], "LGPL-2.0-only"),
+    (["lgpl-2-text", "LGPL-2.0-or-later"], "LGPL-2.0-only"),
+    (["lgpl-2.1-text"], "LGPL-2.1-only"),
+    (["lgpl-2.1-text", "LGPL-2.1-or-later"], "LGPL-2.1-only"),
+    (["lgpl-3-text"], "LGPL-3.0-only"),
+    (["gpl-1-text"], "GPL-1.0-only"),
+    (["gpl-1-text", "GPL-1.0-or-later"], "GPL-1.0-only"),
+    (["gpl-2-text"], "GPL-2.0-only"),
+    (["gpl-2-text", "GPL-2.0-or-later"], "GPL-2.0-only"),
+    (["gpl-3-text"], "GPL-3.0-only"),
+    (["gpl-3-text", "gpl-3-combined", "GPL-3.0-or-later"], "GPL-3.0-only"),
+    (["mpl-2-text"], "MPL-2.0"),
+    (["mpl-2-text", "MPL-2.0"], "MPL-2.0"),
+    (["epl-1-text"], "EPL-1.0"),
+    (["epl-2-text"], "EPL-2.0"),
+    (["cc0-text"], "CC0-1.0"),
+    (["cc0-text", "CC0-1.0"], "CC0-1.0"),
 ]
 
 # Every known sentence has one of these; other texts need no search.
-HINT = r"licen[sc]e|permission|redistribution|copyright"
+HINT = r"licen[sc]e|permission|redistribution|copyright|unencumbered|gpl|apache|creative|cc0|\b(?:mpl|epl|cc\W+by)\b"
 # Comment signs that are words; all others go with the punctuation.
 COMMENT_WORDS = r"(?m)^[ \t]*(?:dnl|rem)\b"
 
 
 def running_words(text: Column) -> Column:
     """The lower-cased words of a text with single spaces between them."""
-    return F.regexp_replace(
-        F.regexp_replace(F.lower(text), COMMENT_WORDS, " "), r"[^\p{L}\p{N}]+", " "
-    )
+    plain = F.regexp_replace(F.lower(text), COMMENT_WORDS, " ")
+    # ``GPLv2+`` means later versions too.
+    plain = F.regexp_replace(plain, r"(?<=gpl[ v-]{0,3}\d(?:\.\d)?)\+", " or later")
+    return F.regexp_replace(plain, r"[^\p{L}\p{N}]+", " ")
 
 
 def _letters() -> dict[str, str]:
     """One character for each sentence identifier, so that a sequence is a string."""
-    return {name: chr(0x4E00 + i) for i, name in enumerate(SENTENCES)}
+    return {name: chr(0x4E00 + i) for i, name in enumerate(PATTERNS)}
 
 
 def _lookup(entries: dict[str, str], key: Column) -> Column:
@@ -90,7 +204,7 @@ def _lookup(entries: dict[str, str], key: Column) -> Column:
 def _identified(sentence: Column, letters: dict[str, str]) -> Column:
     """The letter of the first known sentence that ``sentence`` is."""
     return F.coalesce(
-        *[F.when(sentence.rlike(f"^(?:{SENTENCES[name]})$"), c) for name, c in letters.items()]
+        *[F.when(sentence.rlike(f"^(?:{PATTERNS[name]})$"), c) for name, c in letters.items()]
     )
 
 
@@ -99,7 +213,7 @@ def find_licenses(text: Column | str) -> Column:
     letters = _letters()
     rules = {"".join(letters[name] for name in names): spdx for names, spdx in RULES}
     text = F.col(text) if isinstance(text, str) else text
-    any_sentence = rf"(?<!\S)(?:{'|'.join(SENTENCES.values())})(?!\S)"
+    any_sentence = rf"(?<!\S)(?:{'|'.join(PATTERNS.values())})(?!\S)"
     sentences = F.when(
         F.lower(text).rlike(HINT),
         F.regexp_extract_all(running_words(text), F.lit(any_sentence), F.lit(0)),

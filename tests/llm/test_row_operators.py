@@ -191,3 +191,32 @@ def test_wrapped_and_commented_licenses_are_found(spark):
     df = spark.createDataFrame(rows, "spdx string, text string")
     for row in df.select("spdx", license_scan.find_licenses("text").alias("found")).collect():
         assert row.found == [row.spdx]
+
+
+@pytest.mark.parametrize(
+    "text,licenses",
+    [
+        ("This project is licensed under the MIT License, see LICENSE.", ["MIT"]),
+        ("Owls are licensed under the Apache License, Version 2.0 (the \"License\");", ["Apache-2.0"]),
+        (GPL_NOTICE.replace("General", "Lesser General").replace("version 2", "version 2.1"), ["LGPL-2.1-or-later"]),
+        (GPL_NOTICE.replace("General", "Affero General").replace("version 2", "version 3"), ["AGPL-3.0-or-later"]),
+        ("Our maps are released under GPLv3+.", ["GPL-3.0-or-later"]),
+        ("Made available under the terms of the Eclipse Public License 2.0.", ["EPL-2.0"]),
+        ("This is free and unencumbered software released into the public domain.", ["Unlicense"]),
+        ("GNU GENERAL PUBLIC LICENSE\n   Version 3, 29 June 2007", ["GPL-3.0-only"]),
+        ("Apache License\n  Version 2.0, January 2004", ["Apache-2.0"]),
+        ("To the extent possible under law, Ann Owl has waived all copyright and related or "
+         "neighboring rights to Owl Maps.", ["CC0-1.0"]),
+    ],
+)
+def test_notices_with_other_subjects_and_holders(spark, text, licenses):
+    df = spark.createDataFrame([(text,)], "text string")
+    assert df.select(license_scan.find_licenses("text").alias("l")).first().l == licenses
+
+
+def test_endorsement_clause_may_name_any_holder(spark):
+    names = ["bsd-conditions", "bsd-source", "bsd-binary", "bsd-endorsement"]
+    text = ". ".join(license_scan.SENTENCES[n] for n in names)
+    rows = [(text.replace("the copyright holder", holder),) for holder in ("Owl Watch, Inc.", "the University")]
+    df = spark.createDataFrame(rows, "text string")
+    assert [r[0] for r in df.select(license_scan.find_licenses("text")).collect()] == [["BSD-3-Clause"]] * 2
