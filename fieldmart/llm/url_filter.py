@@ -19,7 +19,7 @@ rank is allowed; repeated pages stay repeated; empty tables give no rows.
 
 from __future__ import annotations
 
-import math
+import itertools
 import string
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -37,6 +37,8 @@ DAMPING = 0.7
 TOLERANCE = 0.01
 STEPS_PER_WRITE = 5
 MAX_DISTRUST_TO_TRUST = 2.0
+# Ranks that can still change by less than this differ by rounding only.
+ROUNDING = 1e-15
 
 AUTHORITY = r"(?s)^.*?://([^/?#]*)([^?#]*)"
 ABSOLUTE_LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
@@ -88,11 +90,39 @@ def rules_of_hosts(hosts: DataFrame, rules: DataFrame) -> DataFrame:
     )
 
 
+def is_suspect(trust: Column, distrust: Column) -> Column:
+    return distrust > MAX_DISTRUST_TO_TRUST * trust
+
+
+def rank_of(kind: str, of: Column | None = None) -> Column:
+    """The rank of one kind in a group of ``(kind, rank)`` rows, of those where ``of`` holds."""
+    counted = F.col("kind") == kind
+    return F.sum(F.when(counted if of is None else counted & of, F.col("rank")).otherwise(0.0))
+
+
+def changes(before: DataFrame, after: DataFrame) -> tuple[int, int]:
+    """Ranks that ``after`` has more than ``before``, and hosts judged differently by it."""
+    new = F.col("new")
+    row = (
+        before.withColumn("new", F.lit(False))
+        .unionByName(after.withColumn("new", F.lit(True)))
+        .groupBy("host")
+        .agg(
+            F.sum(F.when(new, 1).otherwise(-1)).alias("reached"),
+            is_suspect(rank_of("allow", new), rank_of("block", new)).alias("now"),
+            is_suspect(rank_of("allow", ~new), rank_of("block", ~new)).alias("earlier"),
+        )
+        .agg(F.sum("reached").alias("reached"), F.count_if(F.col("now") != F.col("earlier")).alias("judged"))
+        .first()
+    )
+    return row.reached or 0, row.judged
+
+
 def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
     """Trust and distrust of every host that ``seeds(kind, host, weight)`` reach over ``links``.
 
-    ``kind`` is ``allow`` or ``block``.  Enough steps are made for the ranks to lie within
-    ``TOLERANCE`` of their limit.
+    ``kind`` is ``allow`` or ``block``.  Steps are made until the ranks lie within ``TOLERANCE``
+    of their limit, no further host is reached and no host is judged differently.
     """
     between = links.where(F.col("src") != F.col("dst"))
     directed = between.select(
@@ -116,8 +146,8 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
         ),
         "host-seeds",
     )
-    ranks = start
-    for step in range(1, math.ceil(math.log(TOLERANCE) / math.log(DAMPING)) + 1):
+    ranks = written = start
+    for step in itertools.count(1):
         passed_on = (
             ranks.withColumnRenamed("host", "from")
             .join(edges, ["kind", "from"])
@@ -127,11 +157,14 @@ def propagate(links: DataFrame, seeds: DataFrame) -> DataFrame:
         ranks = passed_on.unionByName(restart).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
         if step % STEPS_PER_WRITE == 0:
             ranks = stored(ranks, "host-ranks")
-
-    def rank(kind: str) -> Column:
-        return F.sum(F.when(F.col("kind") == kind, F.col("rank")).otherwise(0.0))
-
-    return ranks.groupBy("host").agg(rank("allow").alias("trust"), rank("block").alias("distrust"))
+            if DAMPING**step <= TOLERANCE:
+                reached, judged = changes(written, ranks)
+                if not reached and (not judged or DAMPING**step < ROUNDING):
+                    break
+            written = ranks
+    return ranks.groupBy("host").agg(
+        rank_of("allow").alias("trust"), rank_of("block").alias("distrust")
+    )
 
 
 def judge(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
@@ -153,8 +186,7 @@ def judge(pages: DataFrame, rules: DataFrame, links: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("weight"))
     )
     ranks = stored(propagate(links, seeds), "host-trust")
-    suspect = F.col("distrust") > MAX_DISTRUST_TO_TRUST * F.col("trust")
-    by_graph = F.when(suspect, "block").otherwise("allow")
+    by_graph = F.when(is_suspect(F.col("trust"), F.col("distrust")), "block").otherwise("allow")
     return ruled.join(ranks, "host", "left").select(
         "page_id",
         "host",
