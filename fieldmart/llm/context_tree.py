@@ -37,8 +37,8 @@ from pyspark.sql import functions as F
 from fieldmart.llm.storage import stored
 from fieldmart.plans.inputs import read_input
 
-DEPTH = 4
-BLOCK_BYTES = 16 << 20
+DEPTH = 5
+BLOCK_BYTES = 32 << 20
 COUNT_AT_ONCE = 1 << 22
 
 # A byte that UTF-8 never uses marks the end of a text, and fills the contexts before its start.
@@ -129,7 +129,7 @@ def _block_scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
     rows = []
     for text in texts["text"]:
         content = text.as_py().lower()
-        known = [log_of[word] for word in (*content.split(), b"")]
+        known = list(map(log_of.__getitem__, (*content.split(), b"")))
         # Sorted look-ups touch the table in order, which is several times faster.
         places = np.searchsorted(listed, np.sort(grams(content)))
         rows.append((len(known), len(known) - known.count(0.0), math.fsum(known), float(logs[places].sum())))
