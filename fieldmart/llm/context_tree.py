@@ -11,8 +11,8 @@ How it is computed, without a model or a vocabulary in any one place:
 
 1. Texts are dealt into blocks of bounded size.  A block lists its distinct words and byte n-grams, each
    with its count in the block's training texts.
-2. Counts are added up over all blocks, and the context trees are weighted level by level, from the
-   longest contexts to the empty one and back.  Each level is one aggregation or join.
+2. Counts are added up over all blocks.  The context trees are dealt out by the last two bytes of
+   context and weighted level by level, from the longest contexts to the empty one and back.
 3. Every block gets the counts and probabilities of just the words and n-grams it listed, and its texts
    are scored with them.
 
@@ -39,6 +39,8 @@ from fieldmart.plans.inputs import read_input
 
 DEPTH = 5
 BLOCK_BYTES = 32 << 20
+SHARD_DEPTH = 2
+SHARD_GRAMS = 1 << 18
 COUNT_AT_ONCE = 1 << 22
 
 # A byte that UTF-8 never uses marks the end of a text, and fills the contexts before its start.
@@ -55,6 +57,10 @@ SCORES = pa.schema(
         ("score", pa.float64()),
     ]
 )
+SUMMARY = pa.schema(
+    [("node", pa.int64()), ("zeros", pa.float64()), ("ones", pa.float64()), ("log_mixed", pa.float64())]
+)
+CHANCES = pa.schema([("gram", pa.int64()), ("value", pa.float64())])
 
 
 def grams(text: bytes) -> np.ndarray:
@@ -145,90 +151,129 @@ def ddl(schema: pa.Schema) -> str:
 # -- context trees --------------------------------------------------------------------
 
 
-def log_gamma(x: Column) -> Column:
+def log_gamma(x: np.ndarray) -> np.ndarray:
     """Logarithm of the gamma function for ``x`` > 0: Stirling's series at ``x + 8``, stepped down."""
-    s = x + 8
-    steps = x
-    for step in range(1, 8):
-        steps = steps * (x + step)
-    series = (s - 0.5) * F.log(s) - s + 0.5 * math.log(2 * math.pi)
-    return series + 1 / (12 * s) - 1 / (360 * s * s * s) - F.log(steps)
-
-
-def log_estimate(zeros: Column, ones: Column) -> Column:
-    """Logarithm of the Krichevsky-Trofimov probability of a series of bits with these counts."""
-    return (
-        log_gamma(zeros + 0.5) + log_gamma(ones + 0.5) - log_gamma(zeros + ones + 1.0) - math.log(math.pi)
-    )
+    s, steps = x + 8, np.zeros_like(x)
+    for step in range(8):
+        steps += np.log(x + step)
+    return (s - 0.5) * np.log(s) - s + 0.5 * math.log(2 * math.pi) + 1 / (12 * s) - 1 / (360 * s**3) - steps
 
 
-def decisions(items: DataFrame) -> DataFrame:
-    """The eight binary decisions of each ``gram``: ``context``, ``node`` (bits so far) and ``bit``."""
-    symbol = F.col("gram").bitwiseAND(F.lit(255))
-    return items.withColumn("level", F.explode(F.sequence(F.lit(0), F.lit(7)))).select(
-        *items.columns,
-        F.shiftright("gram", 8).alias("context"),
-        (F.expr("shiftleft(1L, level)") + F.expr("shiftright(gram & 255, 8 - level)")).alias("node"),
-        F.expr("shiftright(gram & 255, 7 - level) & 1").alias("bit"),
-    )
+class Level:
+    """The nodes of one depth of the context trees, each with its bit counts and estimates.
 
+    A node is a context and the bits of the next byte decided so far.  ``above`` gives for every node
+    of the level below (or every decision, under the deepest level) its place in this level.
+    """
 
-def weighted_levels(counts: DataFrame) -> list[DataFrame]:
-    """The trees' nodes by depth, each with its bit counts and the weight of its own estimate."""
-    below = decisions(counts).select(
-        "context",
-        "node",
-        (F.col("n") * (1 - F.col("bit"))).alias("zeros"),
-        (F.col("n") * F.col("bit")).alias("ones"),
-        F.lit(0.0).alias("log_mixed"),
-    )
-    levels = []
-    for depth in range(DEPTH, -1, -1):
-        suffix = F.col("context").bitwiseAND(F.lit((1 << 8 * depth) - 1))
-        own = F.col("log_own")
-        mixed = F.greatest(own, "log_below") + F.log1p(F.exp(-F.abs(own - F.col("log_below")))) - math.log(2)
-        level = (
-            below.groupBy(suffix.alias("context"), "node")
-            .agg(F.sum("zeros").alias("zeros"), F.sum("ones").alias("ones"), F.sum("log_mixed").alias("log_below"))
-            .withColumn("log_own", log_estimate(F.col("zeros"), F.col("ones")))
-            .withColumn("log_mixed", own if depth == DEPTH else mixed)
-            .withColumn("weight", F.exp(own - F.col("log_mixed") - (0 if depth == DEPTH else math.log(2))))
+    def __init__(self, depth: int, nodes: np.ndarray, zeros: np.ndarray, ones: np.ndarray, log_mixed: np.ndarray):
+        suffix = ((1 << 8 * depth) - 1 << 8) | 255
+        self.nodes, self.above = np.unique(nodes & suffix, return_inverse=True)
+
+        def total(values: np.ndarray) -> np.ndarray:
+            return np.bincount(self.above, values, len(self.nodes)).astype(float)
+
+        self.zeros, self.ones, log_below = total(zeros), total(ones), total(log_mixed)
+        # The Krichevsky-Trofimov probability of a series of bits with these counts.
+        log_own = (
+            log_gamma(self.zeros + 0.5)
+            + log_gamma(self.ones + 0.5)
+            - log_gamma(self.zeros + self.ones + 1)
+            - math.log(math.pi)
         )
-        below = stored(level.drop("log_below", "log_own"), "context-level")
-        levels.append(below)
-    return levels[::-1]
+        if depth == DEPTH:
+            self.log_mixed, self.weight = log_own, np.ones(len(self.nodes))
+        else:
+            self.log_mixed = np.logaddexp(log_own, log_below) - math.log(2)
+            self.weight = np.exp(log_own - math.log(2) - self.log_mixed)
+
+    def odds(self, settled: np.ndarray, left: np.ndarray, one: np.ndarray) -> list[np.ndarray]:
+        """Mix this level into what shorter contexts have ``settled`` of the chance of a 1.
+
+        ``left`` is the weight that they leave to longer ones, ``one`` the chance if nothing longer was
+        seen.  Returns the three again, with this level's estimates in them.
+        """
+        seen = self.zeros + self.ones
+        estimate = (self.ones + 0.5) / (seen + 1)
+        return [
+            settled + left * self.weight * estimate,
+            left * (1 - self.weight),
+            np.where(seen > 0, settled + left * estimate, one),
+        ]
+
+
+def build_levels(grams: np.ndarray, counts: np.ndarray, shallowest: int) -> tuple[list[Level], np.ndarray]:
+    """Levels from the deepest to ``shallowest`` over n-grams, and the bit of each decision.
+
+    Every n-gram stands for eight decisions, one for each bit of its last byte.
+    """
+    symbol, context = grams & 255, grams >> 8 << 8
+    nodes = np.concatenate([context | 1 << level | symbol >> 8 - level for level in range(8)])
+    bits = np.concatenate([symbol >> 7 - level & 1 for level in range(8)])
+    repeated = np.tile(counts, 8)
+    level = Level(DEPTH, nodes, repeated * (1 - bits), repeated * bits, np.zeros(len(nodes)))
+    levels = [level]
+    for depth in range(DEPTH - 1, shallowest - 1, -1):
+        level = Level(depth, level.nodes, level.zeros, level.ones, level.log_mixed)
+        levels.append(level)
+    return levels, bits
+
+
+def mix(levels: list[Level], odds: list[np.ndarray], places: np.ndarray) -> list[np.ndarray]:
+    """The odds at the deepest level, from those above the levels, where each top node has its place."""
+    for level in reversed(levels):
+        odds = level.odds(*(values[places] for values in odds))
+        places = level.above
+    return odds
+
+
+def _shard_summary(counts: pa.Table) -> pa.Table:
+    """The nodes of the shard's trees at depth ``SHARD_DEPTH``, for the levels above."""
+    levels, _ = build_levels(counts["gram"].to_numpy(), counts["n"].to_numpy(), SHARD_DEPTH)
+    top = levels[-1]
+    return pa.table([top.nodes, top.zeros, top.ones, top.log_mixed], schema=SUMMARY)
+
+
+def _shard_odds(shallow: tuple[np.ndarray, ...]):
+    """Function from a shard's n-grams to the logarithm of each last byte's probability."""
+
+    def probabilities(counts: pa.Table) -> pa.Table:
+        found = counts["gram"].to_numpy()
+        levels, bits = build_levels(found, counts["n"].to_numpy(), SHARD_DEPTH)
+        nodes, *odds = shallow
+        places = np.searchsorted(nodes, levels[-1].nodes & ((1 << 8 * SHARD_DEPTH) - 1))
+        one = mix(levels, odds, places)[-1][levels[0].above]
+        chance = np.where(bits == 1, one, 1 - one)
+        return pa.table([found, np.log10(chance).reshape(8, -1).sum(axis=0)], schema=CHANCES)
+
+    return probabilities
 
 
 def gram_probabilities(counts: DataFrame) -> DataFrame:
     """Base-10 logarithm of the probability of every ``gram``'s last byte after the bytes before it.
 
     ``counts`` has each gram once, with its training count ``n``; grams to be scored that were never
-    seen in training have 0.
+    seen in training have 0.  The trees are split by the last ``SHARD_DEPTH`` bytes of context.  Shorter
+    contexts are few, whatever the corpus: at most 256 with 255 nodes each, so the driver weights them.
     """
-    estimate = (F.col("ones") + 0.5) / (F.col("zeros") + F.col("ones") + 1.0)
-    above = None
-    for depth, level in enumerate(weighted_levels(counts)):
-        if above is None:
-            level = level.withColumns({"settled": F.lit(0.0), "left": F.lit(1.0), "shorter": F.lit(0.5)})
-        else:
-            parent = F.col("context").bitwiseAND(F.lit((1 << 8 * (depth - 1)) - 1))
-            level = level.withColumn("parent", parent).join(above, ["parent", "node"])
-        mixed = F.col("settled") + F.col("left") * estimate
-        above = level.select(
-            F.col("context").alias("parent"),
-            "node",
-            (F.col("settled") + F.col("left") * F.col("weight") * estimate).alias("settled"),
-            (F.col("left") * (1 - F.col("weight"))).alias("left"),
-            F.when(F.col("zeros") + F.col("ones") > 0, mixed).otherwise(F.col("shorter")).alias("shorter"),
-        )
-    one = stored(above.select(F.col("parent").alias("context"), "node", F.col("shorter").alias("one")), "bit-odds")
-    chance = F.when(F.col("bit") == 1, F.col("one")).otherwise(1 - F.col("one"))
-    return (
-        decisions(counts.select("gram"))
-        .join(one, ["context", "node"])
-        .groupBy("gram")
-        .agg(F.sum(F.log10(chance)).alias("value"))
+    shards = math.ceil((counts.count() + 1) / SHARD_GRAMS)
+    suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * SHARD_DEPTH) - 1 << 8))
+    shard = F.pmod(F.xxhash64(suffix), F.lit(shards))
+    sharded = counts.groupBy(shard.alias("shard"))
+    above = F.col("node").bitwiseAND(F.lit((1 << 8 * SHARD_DEPTH) - 1))
+    shallow = (
+        sharded.applyInArrow(_shard_summary, ddl(SUMMARY))
+        .groupBy(above.alias("node"))
+        .agg(F.sum("zeros"), F.sum("ones"), F.sum("log_mixed"))
+        .toArrow()
     )
+    levels = [Level(SHARD_DEPTH - 1, *(column.to_numpy() for column in shallow.columns))]
+    for depth in range(SHARD_DEPTH - 2, -1, -1):
+        below = levels[-1]
+        levels.append(Level(depth, below.nodes, below.zeros, below.ones, below.log_mixed))
+    root = np.zeros(len(levels[-1].nodes), np.int64)
+    odds = mix(levels, [np.array([start]) for start in (0.0, 1.0, 0.5)], root)
+    return sharded.applyInArrow(_shard_odds((levels[0].nodes, *odds)), ddl(CHANCES))
 
 
 def score(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
