@@ -38,7 +38,7 @@ from fieldmart.llm.storage import stored
 from fieldmart.plans.inputs import read_input
 
 DEPTH = 5
-BLOCK_BYTES = 32 << 20
+BLOCK_BYTES = 16 << 20
 SHARD_DEPTH = 2
 SHARD_GRAMS = 1 << 18
 COUNT_AT_ONCE = 1 << 22
@@ -128,8 +128,7 @@ def _block_items(texts: pa.Table) -> pa.Table:
 def _block_scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Both scores of every text of a block, from the answers for what the block listed."""
     of_words = answers.filter(answers["word"].is_valid())
-    count_of = dict(zip(of_words["word"].to_pylist(), of_words["value"].to_pylist()))
-    log_of = {word: math.log10(count + 1) for word, count in count_of.items()}
+    log_of = dict(zip(of_words["word"].to_numpy(), of_words["value"].to_numpy().tolist()))
     of_grams = answers.filter(answers["gram"].is_valid()).sort_by("gram")
     listed, logs = of_grams["gram"].to_numpy(), of_grams["value"].to_numpy()
     rows = []
@@ -302,7 +301,7 @@ def score(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) ->
     answers = (
         items.select("block", "word")
         .join(words, "word")
-        .select("block", "word", F.lit(None).cast("bigint").alias("gram"), F.col("value").cast("double"))
+        .select("block", "word", F.lit(None).cast("bigint").alias("gram"), F.log10(F.col("value") + 1).alias("value"))
         .unionByName(
             items.select("block", "gram")
             .join(gram_probabilities(counts), "gram")
