@@ -8,16 +8,27 @@ is idempotent and a failed step leaves the previous table in place.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from fieldmart.plans import inputs
 from fieldmart.plans.models import all_birds, combine_checklists, daily_tickets, top_birds_by_year
 from fieldmart.session import new_run_id, warehouse_root
 from fieldmart.sources import archives as arc
+from fieldmart.sources import typed_csv
 from fieldmart.sources.csv_files import combine_csv
-from fieldmart.sources.replication import append_new_rows, full_refresh, target_name
+from fieldmart.sources.replication import (
+    append_new_rows,
+    balanced_cuts,
+    delivered_ranges,
+    full_refresh,
+    target_name,
+)
 from fieldmart.sources.tables import TableStore
+from fieldmart.streaming.jobs import CHECKLIST_CSV_SCHEMA
 
 CHECKLIST_ARCHIVES = ("checklist_2020", "checklist_2023")
 SITE_ARCHIVE = "site_description_data"
@@ -26,6 +37,15 @@ SPECIES_ARCHIVE = "species_translation_data"
 SPECIES_TEXT_COLUMNS = ("species_code", "alt_full_spp_code", "scientific_name", "american_english_name")
 SITE_TEXT_COLUMNS = ("loc_id", "proj_period_id", "population_atleast", "count_area_size_sq_m_atleast")
 
+# The checklist files' columns with counts as numbers; lines with other counts don't fit.
+COUNTED_CHECKLISTS = T.StructType(
+    [T.StructField(f.name, T.LongType() if f.name == "HOW_MANY" else f.dataType) for f in CHECKLIST_CSV_SCHEMA]
+)
+
+# Source tables of the operational database, with their keys, and how many ranges read them.
+REPLICATED = {inputs.TICKETS: "ticket_id", inputs.EVENTS: "event_id"}
+KEY_RANGES = 16
+
 MEMBER_COLUMNS = ["archive_name", "source_url", "modified_at", "member_name", "size", "error"]
 
 
@@ -80,6 +100,31 @@ def combine_checklist_csvs(store: TableStore, members: DataFrame) -> DataFrame:
     return load_members(store, "birds", csv_members(members, CHECKLIST_ARCHIVES))
 
 
+def load_checklists_with_schema(
+    store: TableStore, members: DataFrame, schema: T.StructType = COUNTED_CHECKLISTS, **options
+) -> DataFrame:
+    """Replace ``birds`` with the checklist lines that fit ``schema``; see ``typed_csv.load``."""
+    paths = csv_members(members, CHECKLIST_ARCHIVES)
+    return typed_csv.load(store, "birds", paths, schema, **options)
+
+
+def replicate(store: TableStore, source: DataFrame, table: str, ranges: int = KEY_RANGES) -> DataFrame:
+    """Snapshot a source table, read in parallel ranges of its key."""
+    cuts = balanced_cuts(source, REPLICATED[table], ranges)
+    return full_refresh(store, source, table, table.replace("_", ".", 1), (REPLICATED[table], cuts))
+
+
+def replicate_in_key_ranges(store: TableStore, sources: dict[str, DataFrame], ranges: int = KEY_RANGES) -> DataFrame:
+    """Snapshot each source table and report what every key range delivered."""
+    reports = []
+    for table, source in sources.items():
+        key = REPLICATED[table]
+        cuts = balanced_cuts(source, key, ranges)
+        snapshot = full_refresh(store, source, table, table.replace("_", ".", 1), (key, cuts))
+        reports.append(delivered_ranges(snapshot, key, cuts).select(F.lit(table).alias("table_name"), "*"))
+    return reduce(DataFrame.unionByName, reports)
+
+
 def replicate_new_events(store: TableStore, source: DataFrame) -> DataFrame:
     """Add the events that reached the source since the last run to ``public_events``."""
     return append_new_rows(
@@ -121,14 +166,21 @@ def run_combine_checklist_csvs(spark: SparkSession, tables_dir: str) -> DataFram
     return combine_checklist_csvs(TableStore(spark), _extracted(spark, tables_dir))
 
 
+def run_load_checklists_with_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return load_checklists_with_schema(TableStore(spark), _extracted(spark, tables_dir))
+
+
 def run_replicate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
-    source = inputs.read_input(spark, tables_dir, inputs.TICKETS)
-    return full_refresh(TableStore(spark), source, target_name("public", "tickets"), "public.tickets")
+    return replicate(TableStore(spark), inputs.read_input(spark, tables_dir, inputs.TICKETS), inputs.TICKETS)
 
 
 def run_replicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
-    source = inputs.read_input(spark, tables_dir, inputs.EVENTS)
-    return full_refresh(TableStore(spark), source, target_name("public", "events"), "public.events")
+    return replicate(TableStore(spark), inputs.read_input(spark, tables_dir, inputs.EVENTS), inputs.EVENTS)
+
+
+def run_replicate_in_key_ranges(spark: SparkSession, tables_dir: str) -> DataFrame:
+    sources = {table: inputs.read_input(spark, tables_dir, table) for table in REPLICATED}
+    return replicate_in_key_ranges(TableStore(spark), sources)
 
 
 def run_copy_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:

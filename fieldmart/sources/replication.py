@@ -8,7 +8,9 @@ last run.  Sources are DataFrames, so the same jobs work for a JDBC table (see
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmart.sources.tables import TableStore
@@ -42,6 +44,51 @@ def range_predicates(key: str, low: int, high: int, parts: int) -> list[str]:
     return preds
 
 
+def balanced_cuts(source: DataFrame, key: str, parts: int) -> list[int]:
+    """Upper limits, ascending, that split ``source`` into at most ``parts`` ranges of like size.
+
+    They follow the distribution of the keys, so clustered keys don't overload a range: none holds
+    more than twice its share plus the rows of one key.  The last range has no upper limit.
+    """
+    # Each limit's rank is off by at most a hundredth of a range.
+    shares = [part / parts for part in range(1, parts)]
+    found = source.agg(F.percentile_approx(key, shares or [1.0], 100 * parts)).first()[0]
+    return sorted(set(found or [])) if shares else []
+
+
+def cut_predicates(key: str, cuts: list[int]) -> list[str]:
+    """One SQL predicate for each range between ``cuts``; NULL keys are in the first."""
+    if not cuts:
+        return ["1 = 1"]
+    between = [f"{key} > {low} AND {key} <= {high}" for low, high in zip(cuts, cuts[1:])]
+    return [f"{key} <= {cuts[0]} OR {key} IS NULL", *between, f"{key} > {cuts[-1]}"]
+
+
+def read_in_ranges(source: DataFrame, predicates: list[str]) -> DataFrame:
+    """``source`` read as one filtered scan per range, side by side.
+
+    Each filter is pushed down to the source, which skips what lies outside the range.
+    """
+    return reduce(DataFrame.unionAll, [source.where(predicate) for predicate in predicates])
+
+
+def delivered_ranges(snapshot: DataFrame, key: str, cuts: list[int]) -> DataFrame:
+    """What each range delivered: ``range_number``, ``lower_key``, ``upper_key`` and ``num_rows``.
+
+    Ranges without rows are left out and the others numbered by ascending key.
+    """
+    place = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < F.col(key)))
+    ranges = snapshot.groupBy(F.greatest(place, F.lit(0)).alias("place")).agg(
+        F.min(key).alias("lower_key"), F.max(key).alias("upper_key"), F.count("*").alias("num_rows")
+    )
+    return ranges.select(
+        F.row_number().over(Window.orderBy("place")).alias("range_number"),
+        "lower_key",
+        "upper_key",
+        "num_rows",
+    )
+
+
 def jdbc_source(
     spark: SparkSession,
     url: str,
@@ -72,9 +119,16 @@ def jdbc_source(
     return spark.read.jdbc(url, table, predicates=preds, properties=props)
 
 
-def full_refresh(store: TableStore, source: DataFrame, target: str, source_name: str) -> DataFrame:
-    """Replace ``target`` with a snapshot of every source row; old snapshot kept on failure."""
+def full_refresh(
+    store: TableStore, source: DataFrame, target: str, source_name: str, cuts: tuple[str, list[int]] | None = None
+) -> DataFrame:
+    """Replace ``target`` with a snapshot of every source row; old snapshot kept on failure.
+
+    With ``cuts``, a key and its range limits, the source is read in parallel ranges.
+    """
     origin = {"source": source_name, "mode": "full-refresh"}
+    if cuts is not None:
+        source = read_in_ranges(source, cut_predicates(*cuts))
     return store.version(store.replace(target, source, origin=origin))
 
 
