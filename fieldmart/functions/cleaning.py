@@ -85,14 +85,14 @@ def date_from_parts(year: Column | str, month: Column | str, day: Column | str)
 def label_numeric_code(c: Column | str, mapping: dict[int, str] | None = None) -> Column:
     """Label a code that must equal one of the mapping's numbers.
 
-    The raw text is read as ``decimal(18,3)``, so ``1.0`` and ``4.000`` match while
-    ``1.4`` and ``5001`` do not.  Anything else gives NULL.
+    ``1.0`` and ``4.000`` match while ``1.4``, ``1.0004`` and ``5001`` do not.  Anything else
+    gives NULL.
     """
     mapping = POPULATION_LABELS if mapping is None else mapping
-    value = _as_column(c).cast("string").try_cast("decimal(18,3)")
+    value = _as_column(c).cast("string").try_cast("decimal(38,18)")
     out = None
     for code, label in mapping.items():
-        cond = value == F.lit(code).cast("decimal(18,3)")
+        cond = value == F.lit(code)
         out = F.when(cond, F.lit(label)) if out is None else out.when(cond, F.lit(label))
     return out.otherwise(F.lit(None).cast("string"))
 

@@ -36,9 +36,11 @@ def common_type(types: list[str]) -> str:
     """The type one position takes in the stacked table.
 
     Text wins over everything; otherwise boolean < bigint < double, and date < timestamp.
-    Decimals widen to double.  Any other mix falls back to text.
+    Decimals widen to double, nested types stay if they agree.  Any other mix falls back to text.
     """
     names = [t.lower() for t in types]
+    if "<" in names[0] and len(set(names)) == 1:  # structs, arrays and maps of one type
+        return types[0]
     if any(n == "string" or n.startswith("varchar") or n.startswith("char") for n in names):
         return "string"
     if all(n in ("date", "timestamp", "timestamp_ntz") for n in names):

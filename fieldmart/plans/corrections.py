@@ -1,11 +1,15 @@
 """Merging re-entered observations so each observation id keeps its corrected count.
 
-Observers sometimes enter an observation again with a corrected count; the survey
-files then hold the same ``OBS_ID`` twice.  The later entry is the correction: rows of
-the later-season table come after those of the earlier table, and within a table
-later rows come after earlier ones.  Entry order is (table, file name, row position in
-the file), read from the scan's file metadata, so it is the same on every run over the
-same files, however Spark splits them into tasks.  Exact repeats collapse to one row.
+Observers sometimes enter an observation again with a corrected count; the survey files then hold the
+same ``OBS_ID`` twice.  The survey's entry log says when each count was entered.  Of an observation's
+rows, the one whose count was entered last stays: a correction that was withdrawn, by entering the first
+count again, gives way to that count.  Entries that came after the files were cut have no row and play no
+part.
+
+Rows that the log doesn't tell apart are taken in file order: rows of the later-season table come after
+those of the earlier table, and within a table later rows come after earlier ones.  That order is (table,
+file name, row position in the file), read from the scan's file metadata, so it is the same on every run
+over the same files, however Spark splits them into tasks.  Exact repeats collapse to one row.
 """
 
 from __future__ import annotations
@@ -40,22 +44,35 @@ def with_entry_order(frames: list[DataFrame]) -> DataFrame:
     return union_by_position(ordered)
 
 
-def merge_corrections(birds_with_entry: DataFrame) -> DataFrame:
-    """One row per OBS_ID: its last entry.  Rows without an id are kept as they are."""
+def merge_corrections(birds_with_entry: DataFrame, entries: DataFrame | None = None) -> DataFrame:
+    """One row per OBS_ID: the one whose count was entered last.  Rows without an id are kept.
+
+    ``entries`` is the log ``obs_id, entered_at, how_many``; an observation has a few entries.
+    """
     keyed = birds_with_entry.where(F.col("OBS_ID").isNotNull())
     unkeyed = birds_with_entry.where(F.col("OBS_ID").isNull())
-    latest = latest_per_key(keyed, ["OBS_ID"], "_entry")
-    return latest.unionByName(unkeyed).drop("_entry")
+    if entries is not None:
+        log = entries.groupBy(F.col("obs_id").alias("_logged")).agg(
+            F.collect_list(F.struct("how_many", "entered_at")).alias("_log")
+        )
+        same_count = F.filter("_log", lambda entry: entry["how_many"].eqNullSafe(F.col("HOW_MANY")))
+        keyed = keyed.join(log, F.col("OBS_ID") == F.col("_logged"), "left").withColumn(
+            "_entry", F.struct(F.array_max(same_count["entered_at"]).alias("entered_at"), "_entry")
+        )
+    latest = latest_per_key(keyed.drop("_logged", "_log"), ["OBS_ID"], "_entry").drop("_entry")
+    return latest.unionByName(unkeyed.drop("_entry"))
+
+
+def read_corrected_birds(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The combined checklists of a tables folder, corrections merged."""
+    checklists = [inputs.read_input(spark, tables_dir, t) for t in (inputs.CHECKLISTS_A, inputs.CHECKLISTS_B)]
+    return merge_corrections(
+        with_entry_order(checklists), inputs.read_input(spark, tables_dir, inputs.ENTRIES)
+    )
 
 
 def run_birds_merge_corrections(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace table ``birds`` with the combined checklists, corrections merged."""
-    stacked = with_entry_order(
-        [
-            inputs.read_input(spark, tables_dir, inputs.CHECKLISTS_A),
-            inputs.read_input(spark, tables_dir, inputs.CHECKLISTS_B),
-        ]
-    )
     store = TableStore(spark)
-    store.replace("birds", merge_corrections(stacked), origin={"merge": "corrections by OBS_ID"})
-    return store.table("birds")
+    merged = read_corrected_birds(spark, tables_dir)
+    return store.version(store.replace("birds", merged, origin={"merge": "corrections by OBS_ID"}))

@@ -17,6 +17,7 @@ TICKETS = "public_tickets"
 EVENTS = "public_events"
 TOOTS = "toots"
 ARCHIVES = "archive_files"
+ENTRIES = "observation_entries"
 
 ALL_INPUTS = (CHECKLISTS_A, CHECKLISTS_B, SITES, SPECIES, TICKETS, EVENTS, TOOTS, ARCHIVES)
 

@@ -202,12 +202,12 @@ def read_all_birds_with_row_keys(spark: SparkSession, tables_dir: str) -> DataFr
 def run_combine_checklist_tables(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Replace table ``birds`` with both checklist tables stacked by position."""
     store = TableStore(spark)
-    store.replace(
+    meta = store.replace(
         "birds",
         read_birds(spark, tables_dir),
         origin={"source_tables": f"{inputs.CHECKLISTS_A},{inputs.CHECKLISTS_B}", "num_source_tables": "2"},
     )
-    return store.table("birds")
+    return store.version(meta)
 
 
 def run_all_birds(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -257,7 +257,7 @@ SELECT b.SUB_ID AS checklist_id, b.OBS_ID AS observation_id, b.LOC_ID AS loc_id,
        TRY_CAST(round(TRY_CAST(trim(b.HOW_MANY) AS DOUBLE)) AS INTEGER) AS species_count,
        b.VALID AS is_valid, b.REVIEWED AS is_reviewed,
        sp.american_english_name AS bird_name, s.nearby_feeders,
-       CASE TRY_CAST(s.population_atleast AS DECIMAL(18,3))
+       CASE TRY_CAST(s.population_atleast AS DECIMAL(38,18))
             WHEN 1 THEN 'a. <5,000' WHEN 2 THEN 'b. 5,0001 - 25,000'
             WHEN 3 THEN 'c. 25,000 - 100,000' WHEN 4 THEN 'd. >100,000' END AS population_city,
        CASE s.count_area_size_sq_m_atleast

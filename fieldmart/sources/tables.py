@@ -4,15 +4,20 @@ Every write goes to a fresh version folder under the store's root.  Only after t
 write has finished does the catalog entry move to the new folder, so a job that fails
 midway leaves the previous table readable and unchanged, and a table can be copied onto
 itself (the new version is written while the old one is read).  Old version folders
-are never deleted by the store; retention is left to the operator.
+are never deleted by the store; retention is left to the operator.  A replacement that stops
+between two steps leaves the previous or the new version, which the next access finds.
 """
 
 from __future__ import annotations
 
 import datetime as _dt
 import re
+import time
+from collections.abc import Callable
 from functools import reduce
+from typing import TypeVar
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -23,6 +28,10 @@ _NAME = re.compile(r"^[A-Za-z_][A-Za-z0-9_]*$")
 
 LOAD_LOG = "load_metadata"
 
+SWITCH_ATTEMPTS = 10
+
+T_ = TypeVar("T_")
+
 LOG_SCHEMA = (
     "run_id string, table_name string, database_name string, schema_name string, "
     "description string, num_rows bigint, column_count bigint, estimated_size bigint, "
@@ -41,6 +50,11 @@ PROFILE_SCHEMA = T.StructType(
 )
 
 
+def previous_name(name: str) -> str:
+    """Where a table's entry waits while another takes its place."""
+    return f"{name}_previous"
+
+
 def _check_name(name: str) -> str:
     if not _NAME.match(name):
         raise ValueError(f"not a plain table name: {name!r}")
@@ -67,32 +81,69 @@ class TableStore:
         return f"`{self.database}`.`{_check_name(name)}`"
 
     def exists(self, name: str) -> bool:
-        return self.spark.catalog.tableExists(f"{self.database}.{_check_name(name)}")
+        self._recover(name)
+        return self._entry_exists(name)
 
     def table(self, name: str) -> DataFrame:
+        self._recover(name)
         return self.spark.table(self.qualified(name))
 
+    def _entry_exists(self, name: str) -> bool:
+        return self.spark.catalog.tableExists(f"{self.database}.{_check_name(name)}")
+
+    def _recover(self, name: str) -> None:
+        """Bring back the previous version of a table whose replacement stopped half-way."""
+        if not self._entry_exists(name) and self._entry_exists(previous_name(name)):
+            self._rename(previous_name(name), name)
+
+    def _rename(self, old: str, new: str) -> None:
+        self.spark.sql(f"ALTER TABLE {self.qualified(old)} RENAME TO {self.qualified(new)}")
+
     def _new_version_path(self, name: str) -> str:
         stamp = _dt.datetime.now(_dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
         return f"{self.root}/{name}/_v{stamp}_{new_run_id()}"
 
     # -- writes -----------------------------------------------------------------
+    def _settled(self, action: Callable[[], T_]) -> T_:
+        """Run a catalog action again if another load replaced the table between its steps."""
+        for attempt in range(SWITCH_ATTEMPTS):
+            try:
+                return action()
+            except AnalysisException:
+                if attempt == SWITCH_ATTEMPTS - 1:
+                    raise
+                time.sleep(0.05 * attempt)
+
     def _point_to(
         self, name: str, path: str, schema: T.StructType, partitioned: bool = False
     ) -> None:
-        qualified = self.qualified(name)
-        if not partitioned and self.exists(name) and self.table(name).schema == schema:
-            self.spark.sql(f"ALTER TABLE {qualified} SET LOCATION '{path}'")
-            self.spark.sql(f"REFRESH TABLE {qualified}")
+        if not partitioned and self._settled(lambda: self._move(name, path, schema)):
             return
-        # The new entry is complete under another name before the old one goes.  Tables
-        # are external (created with a LOCATION), so dropping an entry never deletes data.
-        staged = self.qualified(f"{name}_next_{new_run_id()}")
-        self.spark.sql(f"CREATE TABLE {staged} USING parquet LOCATION '{path}'")
-        self.spark.sql(f"DROP TABLE IF EXISTS {qualified}")
-        self.spark.sql(f"ALTER TABLE {staged} RENAME TO {qualified}")
+        # The new entry is complete under another name before the old one moves aside, and the
+        # old one goes only when the new one is in place.  Tables are external (created with a
+        # LOCATION), so dropping an entry never deletes data.
+        staged = f"{name}_next_{new_run_id()}"
+        self.spark.sql(f"CREATE TABLE {self.qualified(staged)} USING parquet LOCATION '{path}'")
         if partitioned:
-            self.spark.sql(f"ALTER TABLE {qualified} RECOVER PARTITIONS")
+            self.spark.sql(f"ALTER TABLE {self.qualified(staged)} RECOVER PARTITIONS")
+        self._settled(lambda: self._switch(name, staged))
+
+    def _move(self, name: str, path: str, schema: T.StructType) -> bool:
+        """Point an entry that has the right columns to another folder, in one step."""
+        if not (self.exists(name) and self.table(name).schema == schema):
+            return False
+        self.spark.sql(f"ALTER TABLE {self.qualified(name)} SET LOCATION '{path}'")
+        self.spark.sql(f"REFRESH TABLE {self.qualified(name)}")
+        # False if another load has put an entry with other columns in its place meanwhile.
+        return self.table(name).schema == schema
+
+    def _switch(self, name: str, staged: str) -> None:
+        previous = previous_name(name)
+        if self.exists(name):
+            self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(previous)}")
+            self._rename(name, previous)
+        self._rename(staged, name)
+        self.spark.sql(f"DROP TABLE IF EXISTS {self.qualified(previous)}")
 
     def replace(
         self,
@@ -123,7 +174,7 @@ class TableStore:
             "schema_name": self.database,
             "num_rows": num_rows,
             "column_count": len(df.columns),
-            "estimated_size": self._size_estimate(name),
+            "estimated_size": self._settled(lambda: self._size_estimate(name)),
             "path": path,
             "origin": dict(origin or {}),
         }

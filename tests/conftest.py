@@ -12,7 +12,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-from fieldmart.plans.inputs import ALL_INPUTS, table_path
+from fieldmart.plans.inputs import ALL_INPUTS, ENTRIES, table_path
 
 DATA_ROOT = os.environ["TEST_DATA_DIR"]
 
@@ -73,7 +73,7 @@ def spark_rows(df) -> list[tuple]:
 def duck_rows(sql: str, scale: str) -> list[tuple]:
     con = duckdb.connect()
     con.execute("SET TimeZone = 'UTC'")
-    for name in ALL_INPUTS:
+    for name in (*ALL_INPUTS, ENTRIES):
         path = table_path(tables_dir(scale), name)
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

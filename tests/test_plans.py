@@ -5,7 +5,7 @@ from __future__ import annotations
 import contextlib
 import io
 
-from fieldmart.plans import models, reports
+from fieldmart.plans import audits, models, reports
 from tests.conftest import tables_dir
 
 
@@ -66,3 +66,21 @@ def test_exported_reports_equal_the_reports(spark):
         assert got == sorted(map(tuple, fn(birds).collect()), key=str)
     assert listing["all_birds"][1] == birds.count()
     assert listing["all_birds_preview"][1] == min(600, birds.count())
+
+
+def test_column_profile_counts_each_column(spark):
+    rows = [("a", 1, 0.5, b"x"), ("A", 2, 0.5, None), ("  \n", None, None, b""), ("", 1, 1.5, b"x"), (None, 1, None, b"x")]
+    frame = spark.createDataFrame(rows, "Txt string, n bigint, `x.y` double, b binary")
+    found = audits.column_profile({"t": frame, "none": frame.where("false")}).collect()
+    assert [tuple(r) for r in found if r.table_name == "t"] == [
+        ("t", "Txt", "string", 5, 1, 2, 4), ("t", "n", "bigint", 5, 1, 0, 2),
+        ("t", "x.y", "double", 5, 2, 0, 2), ("t", "b", "binary", 5, 1, 0, 2)]
+    assert all(r[3:] == (0, 0, 0, 0) for r in found if r.table_name == "none")
+
+
+def test_column_profile_estimates_distinct_values_closely(spark):
+    folder = tables_dir("sf0.01")
+    for r in audits.run_column_profile(spark, folder).where("table_name = 'public_events'").collect():
+        column = spark.read.parquet(f"{folder}/public_events.parquet").select(r.column_name)
+        exact = column.dropna().distinct().count()
+        assert abs(r.num_distinct - exact) <= max(2, 0.05 * exact)

@@ -6,6 +6,7 @@ import io
 import os
 import tempfile
 import zipfile
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 from pyspark.sql import functions as F
@@ -47,6 +48,49 @@ def test_copy_is_independent_and_self_copy_keeps_rows(spark, store):
     assert prof["copy_t"].num_rows == 2 and prof["copy_t"].column_count == 2
 
 
+def test_a_stop_at_any_step_of_a_replacement_leaves_a_readable_table(spark, store, monkeypatch):
+    old, new = spark.createDataFrame([(1,)], "k int"), spark.createDataFrame([("a", 2)], "v string, k int")
+    store.replace("things", old)
+
+    class Stopped(BaseException):
+        pass
+
+    run, outcomes = store.spark.sql, set()
+    for steps in range(12):
+        left = iter(range(steps))
+
+        def stopping(statement, *args, **kwargs):
+            if next(left, None) is None:
+                raise Stopped
+            return run(statement, *args, **kwargs)
+
+        monkeypatch.setattr(spark, "sql", stopping)
+        try:
+            store.replace("things", new if steps % 2 else old)
+        except Stopped:
+            pass
+        monkeypatch.setattr(spark, "sql", run)
+        outcomes.add(tuple(map(tuple, store.table("things").collect())))
+    assert outcomes == {((1,),), (("a", 2),)}
+
+
+def test_loads_with_different_columns_side_by_side(spark, store):
+    frames = [spark.range(n + 1).selectExpr(*[f"id AS c{i}" for i in range(n + 1)]) for n in range(4)]
+    with ThreadPoolExecutor(4) as pool:
+        for _ in range(3):
+            list(pool.map(lambda df: store.replace("shared", df), frames))
+    found = store.table("shared")
+    assert found.count() == len(found.columns)
+
+
+def test_profile_counts_rows_and_columns_of_each_table(spark, store):
+    folder = tempfile.mkdtemp(prefix="profiled-", dir="/tmp")
+    spark.range(5).repartition(3).write.parquet(f"{folder}/a")
+    spark.createDataFrame([], "x int, y string").write.parquet(f"{folder}/b")
+    rows = store.profile_files({n: spark.read.parquet(f"{folder}/{n}") for n in "ab"}).collect()
+    assert {(r.table_name, r.num_rows, r.column_count) for r in rows} == {("a", 5, 1), ("b", 0, 2)}
+
+
 EVENT = "event_id bigint, received int, v string"
 
 
