@@ -17,7 +17,7 @@ on both sides, so a window that holds a large part of the data is shared by many
 Defined cases: vectors that are NULL, empty, all zero, or hold a NULL or a number that is not
 finite take no part, nor do those without an id or of another length than most; of several
 rows with one id, the vector that sorts first counts; a query is not its own neighbour; ties
-go to the smaller id; with fewer candidates than asked for, all found are returned.
+go to the smaller id; with fewer candidates than asked for, all are returned.
 """
 
 from __future__ import annotations
@@ -148,7 +148,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10, windows: int = WI
     one_in = max(1, common.n // FITTED_ON)
     chosen = every.where(F.pmod(F.xxhash64("vec_id"), F.lit(one_in)) == 0).select("embedding")
     sample = [r.embedding for r in chosen.collect()] or [every.head().embedding]
-    curves = Curves(np.array(sample), windows)
+    # A window and the one after it hold more than k vectors, so small tables have few windows.
+    curves = Curves(np.array(sample), max(1, min(windows, common.n // (2 * k))))
 
     indexed = stored(
         every.select("vec_id", "embedding", _windows_of(curves).alias("windows")), "vector-windows"
