@@ -18,12 +18,15 @@ PARTS = {
     "advert": (["div", "aside", "section", "p"], ["ad", "ads", "advert", "advertisement", "sponsored", "promo", "banner-ad"]),
     "notice": (["div", "section", "p"], ["notice", "cookie-notice", "cookies", "alert", "consent", "gdpr", "popup", "newsletter"]),
     "sidebar": (["aside", "div"], ["sidebar", "side", "widget", "related", "trending", "recommended"]),
-    "comments": (["section", "div"], ["comments", "comment", "comment-list", "replies", "discussion", "respond"]),
+    "comments": (["section", "div"], ["comments", "comment", "comment-list", "comments-area", "replies", "discussion", "respond", "disqus_thread"]),
     "footer": (["footer", "div"], ["footer", "site-footer", "bottom", "copyright", "legal"]),
     "share": (["div", "ul"], ["share", "social", "tags", "meta", "author-box", "pagination"]),
 }
 ARTICLES = (["article", "main", "div", "section"], ["content", "article", "post", "entry", "story", "main", "body-text", "", "", ""])
 
+# Names of wrappers around a whole page, which tell of parts elsewhere in it.
+WRAPPERS = ["has-sidebar", "sidebar-layout", "header-fixed", "with-comments", "page", "wrapper", "container"]
+
 
 class PageWriter:
     """Writes random labelled pages; the same seed gives the same pages."""
@@ -71,9 +74,7 @@ class PageWriter:
 
     def article(self) -> str:
         choose, chance = self.random.choice, self.random.random
-        tag, name = choose(ARTICLES[0]), choose(ARTICLES[1])
-        if tag in ("div", "section") and not name:
-            name = "content"
+        tag, name = choose(ARTICLES[0]), choose([*ARTICLES[1], self.words(1, 1), self.words(1, 1)])
         title = f"<h1 data-main=1>{choose([self.words(1, 9), self.sentences(2)])}</h1>"
         blocks = [f"<header>{title}</header>" if chance() < 0.15 else title]
         for _ in range(self.random.randint(0, 12)):
@@ -92,7 +93,10 @@ class PageWriter:
                 blocks.append(self.part(choose(["advert", "sidebar", "share", "notice"])))
         if chance() < 0.3:
             blocks.append(self.part("comments"))
-        return f'<{tag} class="{name}">{"".join(blocks)}</{tag}>'
+        inner = "".join(blocks)
+        if chance() < 0.3:
+            inner = f'<div class="{self.words(1, 2)}">{inner}</div>'
+        return f'<{tag} class="{name}">{inner}</{tag}>'
 
     def page(self) -> str:
         chance = self.random.random
@@ -100,6 +104,8 @@ class PageWriter:
         after = [self.part(p) for p in ("share", "advert", "comments", "sidebar", "notice") if chance() < 0.4]
         self.random.shuffle(before)
         body = "".join([*before, self.article(), *after, self.part("footer")])
+        if chance() < 0.3:
+            body = f'<div class="{self.random.choice(WRAPPERS)}">{body}</div>'
         return f"<html><head><title>{self.words(1, 6)}</title></head><body>{body}</body></html>"
 
 
