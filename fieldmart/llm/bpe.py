@@ -23,6 +23,7 @@ from __future__ import annotations
 
 import json
 from functools import cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -47,6 +48,10 @@ IDS = T.ArrayType(T.IntegerType())
 
 # Stands for the last token of the empty prefix.
 START = -1
+# Bytes of a long word that are walked at a time.
+STEP = 128
+# The rank of a merge that doesn't happen.
+NEVER = float("inf")
 
 
 class Vocabulary:
@@ -62,14 +67,19 @@ class Vocabulary:
         self.ids = {as_bytes[token]: i for token, i in content["model"]["vocab"].items()}
         self.tokens = {i: token for token, i in self.ids.items()}
         self.ranks: dict[tuple[bytes, bytes], int] = {}
+        # The merge that makes each token.
+        self.made_of: dict[bytes, tuple[bytes, bytes]] = {}
         for rank, merge in enumerate(content["model"]["merges"]):
-            left, right = merge.split(" ") if isinstance(merge, str) else merge
-            self.ranks.setdefault((as_bytes[left], as_bytes[right]), rank)
+            left, right = (as_bytes[part] for part in (merge.split(" ") if isinstance(merge, str) else merge))
+            self.ranks.setdefault((left, right), rank)
+            self.made_of.setdefault(left + right, (left, right))
         self.special = {t["content"]: t["id"] for t in content["added_tokens"]}
         self.tokens |= {i: text.encode() for text, i in self.special.items()}
         self.tokens[START] = b""
         self.lengths = self._lengths_by_ending()
         self.apart: dict[tuple[int, int], bool] = {}
+        self.packed = {i: i.to_bytes(4, "little") for i in self.tokens if i != START}
+        self.edges: tuple[dict, dict] = ({}, {})
 
     def _lengths_by_ending(self) -> dict[bytes, list[int]]:
         """Lengths of the tokens that end in three given bytes, or are shorter, longest first."""
@@ -79,65 +89,94 @@ class Vocabulary:
                 lengths.setdefault(token[-3:], {1, 2}).add(len(token))
         return {ending: sorted(found, reverse=True) for ending, found in lengths.items()}
 
-    def merge(self, word: bytes) -> list[bytes]:
-        """The merges applied one by one, lowest rank first: the definition of the encoding."""
-        parts = [word[i : i + 1] for i in range(len(word))]
-        while len(parts) > 1:
-            ranked = [
-                (self.ranks[pair], i)
-                for i, pair in enumerate(zip(parts, parts[1:]))
-                if pair in self.ranks
+    def edge(self, token: bytes, side: int) -> list[tuple[bytes, float]]:
+        """What stands at one side of a token while it is put together, and the rank that ends it.
+
+        Side 0 is the token's beginning, side 1 its end.
+        """
+        known = self.edges[side].get(token)
+        if known is None:
+            parts = self.made_of.get(token)
+            earlier = self.edge(parts[side], side) if parts else []
+            known = self.edges[side][token] = [
+                *earlier[:-1], *((part, self.ranks[parts]) for part, _ in earlier[-1:]), (token, NEVER)
             ]
-            if not ranked:
-                break
-            at = min(ranked)[1]
-            parts[at : at + 2] = [parts[at] + parts[at + 1]]
-        return parts
+        return known
 
     def stay_apart(self, left: int, right: int) -> bool:
-        """Whether the encoding of both tokens' bytes is just these tokens."""
+        """Whether the encoding of both tokens' bytes is just these tokens.
+
+        Both are put together at the same time, merge by merge.  They join if a merge across their border
+        ever comes before the next one on either side; of equal ranks the leftmost is first.
+        """
         pair = (left, right)
         known = self.apart.get(pair)
         if known is None:
-            a, b = self.tokens[left], self.tokens[right]
-            known = self.apart[pair] = self.merge(a + b) == [a, b][left == START :]
+            known = left == START or not self._join(self.tokens[left], self.tokens[right])
+            self.apart[pair] = known
         return known
 
-
-def packed(token: int) -> bytes:
-    """A token id as a little-endian 32-bit number."""
-    return token.to_bytes(4, "little")
+    def _join(self, left: bytes, right: bytes) -> bool:
+        ends, beginnings = iter(self.edge(left, 1)), iter(self.edge(right, 0))
+        (end, end_rank), (beginning, beginning_rank) = next(ends), next(beginnings)
+        while True:
+            across = self.ranks.get((end, beginning), NEVER)
+            if across < end_rank and across <= beginning_rank and across < NEVER:
+                return True
+            if end_rank == beginning_rank == NEVER:
+                return False
+            if end_rank <= beginning_rank:
+                end, end_rank = next(ends)
+            else:
+                beginning, beginning_rank = next(beginnings)
 
 
 def encode_words(words: set[str], vocabulary: Vocabulary) -> dict[str, bytes]:
-    """The packed ids of distinct words, by a depth-first walk over the trie of their bytes."""
-    token_of, tokens = vocabulary.ids.get, vocabulary.tokens
-    lengths_of, apart = vocabulary.lengths.get, vocabulary.apart
+    """The packed ids of distinct words, by a depth-first walk over the trie of their bytes.
+
+    ``last`` holds the last token of every prefix on the way to the current word.  Where no token of a word
+    can end, its prefix is passed over until a longer word asks for it.
+    """
+    token_of, tokens, packed = vocabulary.ids.get, vocabulary.tokens, vocabulary.packed
+    lengths_of, apart = vocabulary.lengths.get, vocabulary.apart.get
     encoded = {}
-    path, last = b"", [START]
+    path, data, last = b"", b"", [START]
+
+    def last_token(end: int) -> int:
+        for length in lengths_of(data[end - 3 if end > 3 else 0 : end], (2, 1)):
+            if length > end:
+                continue
+            token = token_of(data[end - length : end])
+            if token is None:
+                continue
+            before = last[end - length]
+            if before is None:
+                before = last_token(end - length)
+            separate = apart((before, token))
+            if vocabulary.stay_apart(before, token) if separate is None else separate:
+                last[end] = token
+                return token
+        raise ValueError(f"the vocabulary has no token for byte {data[end - 1]}")
+
     for data, word in sorted((w.encode("utf-8"), w) for w in words):
         shared = 0
         for a, b in zip(path, data):
             if a != b:
                 break
             shared += 1
-        del last[shared + 1 :]
-        for end in range(shared + 1, len(data) + 1):
-            for length in lengths_of(data[max(0, end - 3) : end], (2, 1)):
-                if length > end:
-                    continue
-                token = token_of(data[end - length : end])
-                if token is None:
-                    continue
-                pair = (last[end - length], token)
-                if apart[pair] if pair in apart else vocabulary.stay_apart(*pair):
-                    last.append(token)
-                    break
+        last[shared + 1 :] = [None] * (len(data) - shared)
+        # A very long word is walked in steps, so that no look-back goes deep.
+        for end in range(shared + STEP, len(data), STEP):
+            last_token(end)
         path, ids, end = data, [], len(data)
         while end:
-            ids.append(packed(last[end]))
-            end -= len(tokens[last[end]])
-        encoded[word] = b"".join(reversed(ids))
+            token = last[end]
+            if token is None:
+                token = last_token(end)
+            ids.append(packed[token])
+            end -= len(tokens[token])
+        ids.reverse()
+        encoded[word] = b"".join(ids)
     return encoded
 
 
@@ -161,11 +200,10 @@ class Encoder:
         """The ids of each text."""
         if len(self.words) > REMEMBERED_WORDS:
             self.words.clear()
-        self.words |= {text: packed(i) for text, i in self.vocabulary.special.items()}
-        known = self.words
+        packed, known = self.vocabulary.packed, self.words
+        known |= {text: packed[i] for text, i in self.vocabulary.special.items()}
         split = [self.split(text) for text in texts]
-        new = {word for words in split for word in words if word not in known}
-        known |= encode_words(new, self.vocabulary)
+        known |= encode_words(set(chain.from_iterable(split)) - known.keys(), self.vocabulary)
         return [
             np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4") for words in split
         ]
@@ -204,7 +242,7 @@ def decode(ids: Column | str, tokenizer_path: str) -> Column:
     @F.arrow_udf(T.StringType())
     def decoded(rows: pa.Array) -> pa.Array:
         back = encoder(tokenizer_path).decode
-        return pa.array([back(r.values.to_pylist()) if r.is_valid else None for r in rows], pa.string())
+        return pa.array([back(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows], pa.string())
 
     return decoded(ids)
 
