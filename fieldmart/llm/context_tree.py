@@ -28,6 +28,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
+from collections.abc import Iterator
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
@@ -40,13 +42,26 @@ from fieldmart.plans.inputs import read_input
 DEPTH = 5
 BLOCK_BYTES = 16 << 20
 SHARD_DEPTH = 2
-SHARD_GRAMS = 1 << 18
+MOST_SHARDS = 4096
 COUNT_AT_ONCE = 1 << 22
 
 # A byte that UTF-8 never uses marks the end of a text, and fills the contexts before its start.
 END = b"\xff"
 
-ITEMS = pa.schema([("block", pa.int64()), ("word", pa.binary()), ("gram", pa.int64()), ("n", pa.int64())])
+# What a block lists: words with their counts, and n-grams in one row per shard with theirs.
+ITEMS = pa.schema(
+    [
+        ("block", pa.int64()),
+        ("word", pa.binary()),
+        ("n", pa.int64()),
+        ("shard", pa.int64()),
+        ("grams", pa.list_(pa.int64())),
+        ("numbers", pa.list_(pa.float64())),
+    ]
+)
+# The n-grams of a shard with a number each: a count, or a probability's logarithm.  Those of the whole
+# corpus have no block.
+PACKED = pa.schema([ITEMS.field(name) for name in ("block", "shard", "grams", "numbers")])
 SCORES = pa.schema(
     [
         ("doc_id", pa.int64()),
@@ -60,7 +75,6 @@ SCORES = pa.schema(
 SUMMARY = pa.schema(
     [("node", pa.int64()), ("zeros", pa.float64()), ("ones", pa.float64()), ("log_mixed", pa.float64())]
 )
-CHANCES = pa.schema([("gram", pa.int64()), ("value", pa.float64())])
 
 
 def grams(text: bytes) -> np.ndarray:
@@ -74,63 +88,126 @@ class GramCounts:
     """Distinct n-grams with their counts, merged whenever enough have been gathered."""
 
     def __init__(self) -> None:
-        self.values, self.counts = np.empty(0, np.int64), np.empty(0, np.int64)
-        self.waiting: list[np.ndarray] = []
+        self.values, self.counts = np.empty(0, np.int64), np.empty(0)
+        self.single: list[np.ndarray] = []
+        self.counted: list[tuple[np.ndarray, np.ndarray]] = []
         self.size = 0
 
-    def add(self, values: np.ndarray) -> None:
-        self.waiting.append(values)
+    def add(self, values: np.ndarray, counts: np.ndarray | None = None) -> None:
+        if counts is None:
+            self.single.append(values)
+        else:
+            self.counted.append((values, counts))
         self.size += len(values)
         if self.size > COUNT_AT_ONCE:
             self.merge()
 
     def merge(self) -> None:
-        if self.waiting:
-            values, counts = np.unique(np.concatenate(self.waiting), return_counts=True)
-            both = np.concatenate([self.values, values])
-            self.values, place = np.unique(both, return_inverse=True)
-            self.counts = np.bincount(place, np.concatenate([self.counts, counts])).astype(np.int64)
-            self.waiting, self.size = [], 0
-
-
-def _block_items(texts: pa.Table) -> pa.Table:
-    """The distinct words and n-grams of a block, with their counts in its training texts."""
-    words: Counter[bytes] = Counter()
-    trained, others, other_words = GramCounts(), GramCounts(), set()
-    for text, held_out in zip(texts["text"], texts["held_out"]):
-        content = text.as_py().lower()
-        if held_out.as_py():
-            other_words.update(content.split())
-            others.add(grams(content))
-        else:
-            words.update(content.split())
-            words[b""] += 1
-            trained.add(grams(content))
-    for word in other_words | {b""}:
-        words.setdefault(word, 0)
-    trained.merge()
-    others.merge()
-    only_others = np.setdiff1d(others.values, trained.values, assume_unique=True)
-    found = np.concatenate([trained.values, only_others])
-    counts = np.concatenate([trained.counts, np.zeros(len(only_others), np.int64)])
-    block = texts["block"][0].as_py()
-    return pa.table(
-        [
-            pa.array(np.full(len(words) + len(found), block)),
-            pa.array([*words, *[None] * len(found)], pa.binary()),
-            pa.concat_arrays([pa.nulls(len(words), pa.int64()), pa.array(found)]),
-            pa.concat_arrays([pa.array(words.values(), pa.int64()), pa.array(counts)]),
-        ],
-        schema=ITEMS,
+        if self.single:
+            self.counted.append(np.unique(np.concatenate(self.single), return_counts=True))
+        if self.counted:
+            values, counts = zip((self.values, self.counts), *self.counted)
+            self.values, place = np.unique(np.concatenate(values), return_inverse=True)
+            self.counts = np.bincount(place, np.concatenate(counts), len(self.values))
+        self.single, self.counted, self.size = [], [], 0
+
+
+def packed(rows: list[tuple], schema: pa.Schema = PACKED) -> pa.RecordBatch:
+    """A batch of ``(block, shard, grams, numbers)`` rows."""
+    blocks, shards, grams, numbers = zip(*rows)
+    ends = pa.array(np.cumsum([0, *map(len, grams)]), pa.int32())
+    columns = {
+        "block": pa.array(blocks, pa.int64()),
+        "shard": pa.array(shards, pa.int64()),
+        "grams": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(grams), pa.int64())),
+        "numbers": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(numbers), pa.float64())),
+    }
+    return pa.record_batch(
+        [columns.get(field.name, pa.nulls(len(rows), field.type)) for field in schema], schema=schema
     )
 
 
+def _block_items(shards: int):
+    """Function from a block's texts to its distinct words and n-grams, with their training counts."""
+
+    def items(texts: pa.Table) -> pa.Table:
+        words: Counter[bytes] = Counter()
+        found, other_words = GramCounts(), {b""}
+        for text, held_out in zip(texts["text"], texts["held_out"]):
+            content = text.as_py().lower()
+            if held_out.as_py():
+                other_words.update(content.split())
+                seen = grams(content)
+                found.add(seen, np.zeros(len(seen)))
+            else:
+                words.update(content.split())
+                words[b""] += 1
+                found.add(grams(content))
+        for word in other_words:
+            words.setdefault(word, 0)
+        found.merge()
+        block = texts["block"][0].as_py()
+        of_words = {
+            "block": pa.array(np.full(len(words), block)),
+            "word": pa.array(words, pa.binary()),
+            "n": pa.array(words.values(), pa.int64()),
+        }
+        listed = pa.table(
+            [of_words.get(field.name, pa.nulls(len(words), field.type)) for field in ITEMS], schema=ITEMS
+        )
+        # A multiplier spreads the last bytes of context, of which few are common, over the shards.
+        suffix = found.values >> 8 & (1 << 8 * SHARD_DEPTH) - 1
+        shard = suffix * 0x9E3779B1 % (1 << 32) * shards >> 32
+        order = np.argsort(shard, kind="stable")
+        starts = np.flatnonzero(np.diff(shard[order], prepend=-1))
+        rows = [
+            (block, int(shard[part[0]]), found.values[part], found.counts[part])
+            for part in np.split(order, starts[1:])
+        ]
+        return pa.concat_tables([listed, pa.Table.from_batches([packed(rows, ITEMS)])])
+
+    return items
+
+
+def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[tuple]]]:
+    """The rows ``(block, grams, numbers)`` of each shard, from batches sorted by shard."""
+
+    def rows() -> Iterator[tuple]:
+        for batch in batches:
+            grams, numbers = batch["grams"], batch["numbers"]
+            for i, (block, shard) in enumerate(zip(batch["block"].to_pylist(), batch["shard"].to_pylist())):
+                yield shard, block, grams[i].values.to_numpy(), numbers[i].values.to_numpy()
+
+    for shard, found in groupby(rows(), key=lambda row: row[0]):
+        yield shard, (row[1:] for row in found)
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The n-grams of each shard with their counts over all blocks."""
+    for shard, rows in _shards(batches):
+        total = GramCounts()
+        for _, values, counts in rows:
+            total.add(values, counts)
+        total.merge()
+        yield packed([(None, shard, total.values, total.counts)])
+
+
+def _answer(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The logarithms for what each block listed; the shard's own come first."""
+    for shard, rows in _shards(batches):
+        _, known, logs = next(rows)
+        for block, values, _ in rows:
+            yield packed([(block, shard, values, logs[np.searchsorted(known, values)])])
+
+
 def _block_scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Both scores of every text of a block, from the answers for what the block listed."""
     of_words = answers.filter(answers["word"].is_valid())
     log_of = dict(zip(of_words["word"].to_numpy(), of_words["value"].to_numpy().tolist()))
-    of_grams = answers.filter(answers["gram"].is_valid()).sort_by("gram")
-    listed, logs = of_grams["gram"].to_numpy(), of_grams["value"].to_numpy()
+    of_grams = answers.filter(answers["grams"].is_valid())
+    listed, logs = (of_grams[name].combine_chunks().flatten().to_numpy() for name in ("grams", "numbers"))
+    order = np.argsort(listed)
+    listed, logs = listed[order], logs[order]
     rows = []
     for text in texts["text"]:
         content = text.as_py().lower()
@@ -143,7 +220,10 @@ def _block_scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def ddl(schema: pa.Schema) -> str:
-    names = {pa.int64(): "bigint", pa.binary(): "binary", pa.bool_(): "boolean", pa.float64(): "double"}
+    names = {
+        pa.int64(): "bigint", pa.binary(): "binary", pa.bool_(): "boolean", pa.float64(): "double",
+        pa.list_(pa.int64()): "array<bigint>", pa.list_(pa.float64()): "array<double>",
+    }
     return ", ".join(f"{field.name} {names[field.type]}" for field in schema)
 
 
@@ -226,42 +306,40 @@ def mix(levels: list[Level], odds: list[np.ndarray], places: np.ndarray) -> list
     return odds
 
 
-def _shard_summary(counts: pa.Table) -> pa.Table:
-    """The nodes of the shard's trees at depth ``SHARD_DEPTH``, for the levels above."""
-    levels, _ = build_levels(counts["gram"].to_numpy(), counts["n"].to_numpy(), SHARD_DEPTH)
-    top = levels[-1]
-    return pa.table([top.nodes, top.zeros, top.ones, top.log_mixed], schema=SUMMARY)
+def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The nodes of each shard's trees at depth ``SHARD_DEPTH``, for the levels above."""
+    for _, rows in _shards(batches):
+        for _, grams, counts in rows:
+            top = build_levels(grams, counts, SHARD_DEPTH)[0][-1]
+            yield pa.record_batch([top.nodes, top.zeros, top.ones, top.log_mixed], schema=SUMMARY)
 
 
-def _shard_odds(shallow: tuple[np.ndarray, ...]):
-    """Function from a shard's n-grams to the logarithm of each last byte's probability."""
+def _log_chances(shallow: tuple[np.ndarray, ...]):
+    """Function from the shards' counts to the logarithm of the probability of each n-gram's last byte."""
 
-    def probabilities(counts: pa.Table) -> pa.Table:
-        found = counts["gram"].to_numpy()
-        levels, bits = build_levels(found, counts["n"].to_numpy(), SHARD_DEPTH)
+    def chances(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         nodes, *odds = shallow
-        places = np.searchsorted(nodes, levels[-1].nodes & ((1 << 8 * SHARD_DEPTH) - 1))
-        one = mix(levels, odds, places)[-1][levels[0].above]
-        chance = np.where(bits == 1, one, 1 - one)
-        return pa.table([found, np.log10(chance).reshape(8, -1).sum(axis=0)], schema=CHANCES)
+        for shard, rows in _shards(batches):
+            for _, grams, counts in rows:
+                levels, bits = build_levels(grams, counts, SHARD_DEPTH)
+                places = np.searchsorted(nodes, levels[-1].nodes & ((1 << 8 * SHARD_DEPTH) - 1))
+                one = mix(levels, odds, places)[-1][levels[0].above]
+                chance = np.where(bits == 1, one, 1 - one)
+                yield packed([(None, shard, grams, np.log10(chance).reshape(8, -1).sum(axis=0))])
 
-    return probabilities
+    return chances
 
 
 def gram_probabilities(counts: DataFrame) -> DataFrame:
-    """Base-10 logarithm of the probability of every ``gram``'s last byte after the bytes before it.
+    """Base-10 logarithm of the probability of every n-gram's last byte after the bytes before it.
 
-    ``counts`` has each gram once, with its training count ``n``; grams to be scored that were never
-    seen in training have 0.  The trees are split by the last ``SHARD_DEPTH`` bytes of context.  Shorter
-    contexts are few, whatever the corpus: at most 256 with 255 nodes each, so the driver weights them.
+    ``counts`` has the n-grams of each shard in one row; those never seen in training have 0.  A shard has
+    all n-grams with the same last ``SHARD_DEPTH`` bytes of context.  Shorter contexts are few, whatever the
+    corpus: at most 256 with 255 nodes each, so the driver weights them.
     """
-    shards = math.ceil((counts.count() + 1) / SHARD_GRAMS)
-    suffix = F.col("gram").bitwiseAND(F.lit((1 << 8 * SHARD_DEPTH) - 1 << 8))
-    shard = F.pmod(F.xxhash64(suffix), F.lit(shards))
-    sharded = counts.groupBy(shard.alias("shard"))
     above = F.col("node").bitwiseAND(F.lit((1 << 8 * SHARD_DEPTH) - 1))
     shallow = (
-        sharded.applyInArrow(_shard_summary, ddl(SUMMARY))
+        counts.mapInArrow(_summarise, ddl(SUMMARY))
         .groupBy(above.alias("node"))
         .agg(F.sum("zeros"), F.sum("ones"), F.sum("log_mixed"))
         .toArrow()
@@ -272,7 +350,7 @@ def gram_probabilities(counts: DataFrame) -> DataFrame:
         levels.append(Level(depth, below.nodes, below.zeros, below.ones, below.log_mixed))
     root = np.zeros(len(levels[-1].nodes), np.int64)
     odds = mix(levels, [np.array([start]) for start in (0.0, 1.0, 0.5)], root)
-    return sharded.applyInArrow(_shard_odds((levels[0].nodes, *odds)), ddl(CHANCES))
+    return counts.mapInArrow(_log_chances((levels[0].nodes, *odds)), ddl(PACKED))
 
 
 def score(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) -> DataFrame:
@@ -290,23 +368,24 @@ def score(docs: DataFrame, held_out: Column, block_bytes: int = BLOCK_BYTES) ->
         F.coalesce(held_out, F.lit(False)).alias("held_out"),
         content.alias("text"),
     )
-    items = stored(texts.groupBy("block").applyInArrow(_block_items, ddl(ITEMS)), "block-items")
+    list_items = _block_items(min(MOST_SHARDS, blocks + 7))
+    items = stored(texts.groupBy("block").applyInArrow(list_items, ddl(ITEMS)), "block-items")
     words = stored(
         items.where("word IS NOT NULL").groupBy("word").agg(F.sum("n").alias("value")), "word-counts"
     )
     seen = words.where("value > 0").agg(F.coalesce(F.sum("value"), F.lit(0)), F.count("*")).first()
-    counts = stored(
-        items.where("gram IS NOT NULL").groupBy("gram").agg(F.sum("n").alias("n")), "gram-counts"
+    listed = items.where("shard IS NOT NULL").select(PACKED.names)
+    by_shard = listed.repartition("shard").sortWithinPartitions("shard")
+    counts = stored(by_shard.mapInArrow(_add_up, ddl(PACKED)), "gram-counts")
+    answered = (
+        listed.unionByName(gram_probabilities(counts))
+        .repartition("shard")
+        .sortWithinPartitions("shard", "block")
+        .mapInArrow(_answer, ddl(PACKED))
     )
-    answers = (
-        items.select("block", "word")
-        .join(words, "word")
-        .select("block", "word", F.lit(None).cast("bigint").alias("gram"), F.log10(F.col("value") + 1).alias("value"))
-        .unionByName(
-            items.select("block", "gram")
-            .join(gram_probabilities(counts), "gram")
-            .select("block", F.lit(None).cast("binary").alias("word"), "gram", "value")
-        )
+    known = items.where("word IS NOT NULL").select("block", "word").join(words, "word")
+    answers = known.select("block", "word", F.log10(F.col("value") + 1).alias("value")).unionByName(
+        answered.select("block", "grams", "numbers"), allowMissingColumns=True
     )
     scored = texts.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(_block_scores, ddl(SCORES))
     base = F.col("word_log") - F.col("n_tokens") * math.log10(seen[0] + seen[1] + 1)
