@@ -40,10 +40,10 @@ from fieldmart.llm.storage import stored
 from fieldmart.plans.inputs import read_input
 
 DEPTH = 5
-BLOCK_BYTES = 16 << 20
+BLOCK_BYTES = 32 << 20
 SHARD_DEPTH = 2
 MOST_SHARDS = 4096
-COUNT_AT_ONCE = 1 << 22
+COUNT_AT_ONCE = 1 << 20
 
 # A byte that UTF-8 never uses marks the end of a text, and fills the contexts before its start.
 END = b"\xff"
