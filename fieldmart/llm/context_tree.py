@@ -55,12 +55,12 @@ ITEMS = pa.schema(
         ("word", pa.binary()),
         ("n", pa.int64()),
         ("shard", pa.int64()),
-        ("grams", pa.list_(pa.int64())),
-        ("numbers", pa.list_(pa.float64())),
+        ("grams", pa.binary()),
+        ("numbers", pa.binary()),
     ]
 )
-# The n-grams of a shard with a number each: a count, or a probability's logarithm.  Those of the whole
-# corpus have no block.
+# The n-grams of a shard with a number each: a count, or a probability's logarithm.  Both are arrays of
+# 8-byte numbers, packed.  Those of the whole corpus have no block.
 PACKED = pa.schema([ITEMS.field(name) for name in ("block", "shard", "grams", "numbers")])
 SCORES = pa.schema(
     [
@@ -115,12 +115,11 @@ class GramCounts:
 def packed(rows: list[tuple], schema: pa.Schema = PACKED) -> pa.RecordBatch:
     """A batch of ``(block, shard, grams, numbers)`` rows."""
     blocks, shards, grams, numbers = zip(*rows)
-    ends = pa.array(np.cumsum([0, *map(len, grams)]), pa.int32())
     columns = {
         "block": pa.array(blocks, pa.int64()),
         "shard": pa.array(shards, pa.int64()),
-        "grams": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(grams), pa.int64())),
-        "numbers": pa.ListArray.from_arrays(ends, pa.array(np.concatenate(numbers), pa.float64())),
+        "grams": pa.array([values.astype(np.int64).tobytes() for values in grams], pa.binary()),
+        "numbers": pa.array([values.astype(np.float64).tobytes() for values in numbers], pa.binary()),
     }
     return pa.record_batch(
         [columns.get(field.name, pa.nulls(len(rows), field.type)) for field in schema], schema=schema
@@ -176,7 +175,8 @@ def _shards(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, Iterator[t
         for batch in batches:
             grams, numbers = batch["grams"], batch["numbers"]
             for i, (block, shard) in enumerate(zip(batch["block"].to_pylist(), batch["shard"].to_pylist())):
-                yield shard, block, grams[i].values.to_numpy(), numbers[i].values.to_numpy()
+                values = np.frombuffer(grams[i].as_buffer(), np.int64)
+                yield shard, block, values, np.frombuffer(numbers[i].as_buffer(), np.float64)
 
     for shard, found in groupby(rows(), key=lambda row: row[0]):
         yield shard, (row[1:] for row in found)
@@ -205,7 +205,8 @@ def _block_scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
     of_words = answers.filter(answers["word"].is_valid())
     log_of = dict(zip(of_words["word"].to_numpy(), of_words["value"].to_numpy().tolist()))
     of_grams = answers.filter(answers["grams"].is_valid())
-    listed, logs = (of_grams[name].combine_chunks().flatten().to_numpy() for name in ("grams", "numbers"))
+    listed = np.frombuffer(b"".join(of_grams["grams"].to_pylist()), np.int64)
+    logs = np.frombuffer(b"".join(of_grams["numbers"].to_pylist()), np.float64)
     order = np.argsort(listed)
     listed, logs = listed[order], logs[order]
     rows = []
@@ -220,10 +221,7 @@ def _block_scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
 
 
 def ddl(schema: pa.Schema) -> str:
-    names = {
-        pa.int64(): "bigint", pa.binary(): "binary", pa.bool_(): "boolean", pa.float64(): "double",
-        pa.list_(pa.int64()): "array<bigint>", pa.list_(pa.float64()): "array<double>",
-    }
+    names = {pa.int64(): "bigint", pa.binary(): "binary", pa.bool_(): "boolean", pa.float64(): "double"}
     return ", ".join(f"{field.name} {names[field.type]}" for field in schema)
 
 
