@@ -260,17 +260,6 @@ ORDER BY total_count DESC NULLS LAST, country NULLS LAST, region NULLS LAST LIMI
 """
 )
 
-REGIONAL_TOP_BIRDS_ALL_REGIONS_SQL = with_all_birds(
-    """
-SELECT country, region, bird_name, total_count, CAST(rank AS INTEGER) AS rank FROM (
-  SELECT country, region, bird_name, CAST(sum(species_count) AS BIGINT) AS total_count,
-         row_number() OVER (PARTITION BY region ORDER BY sum(species_count) DESC NULLS LAST,
-                            country NULLS LAST, bird_name NULLS LAST) AS rank
-  FROM all_birds GROUP BY 1, 2, 3
-) WHERE rank <= 5
-"""
-)
-
 SEARCH_ALL_BIRDS_SQL = with_all_birds(
     """
 SELECT * FROM all_birds

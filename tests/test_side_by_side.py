@@ -79,3 +79,14 @@ def test_regional_birds_ranks_within_a_region_over_countries(spark):
         ("US", "CA", "bird 0", 10), ("US", "CA", "bird 1", 9), ("US", "CA", "bird 2", 8),
         ("CA", "CA", "jay", 7), ("US", "CA", "bird 3", 7), ("US", "NY", "owl", 2),
     }
+
+
+def test_every_region_is_ranked_with_ties_and_missing_totals(spark):
+    rows = [("US", "CA", f"bird {i}", 9) for i in range(4)] + [("CA", "CA", "jay", 9), ("US", "CA", "owl", 50),
+            ("US", None, "owl", 2), ("US", None, "jay", None), ("US", "TX", None, 1), ("US", "TX", None, 1)]
+    birds = spark.createDataFrame(rows, "country string, region string, bird_name string, species_count int")
+    assert {tuple(r) for r in reports.regional_top_birds_all_regions(birds).collect()} == {
+        ("US", "CA", "owl", 50, 1), ("CA", "CA", "jay", 9, 2), ("US", "CA", "bird 0", 9, 3),
+        ("US", "CA", "bird 1", 9, 4), ("US", "CA", "bird 2", 9, 5),
+        ("US", None, "owl", 2, 1), ("US", None, "jay", None, 2), ("US", "TX", None, 2, 1),
+    }
