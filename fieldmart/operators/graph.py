@@ -5,14 +5,16 @@
   pointer's pointer, so a chain of length L resolves in about log2(L) rounds.
 * ``connected_components`` labels every node with the least node id of its component
   by min-label propagation along edges plus pointer shortcutting.
+* ``influence`` scores nodes by who links to them (PageRank).
 
-Both loops cut lineage each round with ``checkpoint()`` into the session's checkpoint
+The loops cut lineage each round with ``checkpoint()`` into the session's checkpoint
 folder, so a lost executor recomputes one round, not the whole history.  Only a row
 count per round reaches the driver.
 """
 
 from __future__ import annotations
 
+import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -107,3 +109,65 @@ def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         if changed == 0:
             break
     return labels.select("node", F.col("label").alias("component"))
+
+
+# Earlier rounds that a new guess of ``influence`` is mixed from.
+MIXED_ROUNDS = 6
+
+
+def _mixing_weights(products: list[list[float]]) -> list[float]:
+    """Weights adding up to 1 for which the mixed misses are smallest; ``products`` are those of the misses."""
+    gram = np.array(products)
+    scale = 1 / np.sqrt(np.diag(gram))
+    weights = scale * (np.linalg.pinv(gram * np.outer(scale, scale), rcond=1e-13, hermitian=True) @ scale)
+    return [float(w) for w in weights / weights.sum()]
+
+
+def influence(nodes: DataFrame, links: DataFrame, damping: float = 0.85, tolerance: float = 1e-10) -> DataFrame:
+    """PageRank ``id, influence`` of ``nodes(id)`` over ``links(source, target, weight)``; it adds up to 1.
+
+    A node passes ``damping`` of its score on, by the weights of its links; without links, to all nodes
+    alike.  What all nodes receive alike only scales the scores, so the loop leaves it out and the end
+    divides by the total.  Each round passes the scores on once.  The next round starts from the mixture of
+    the last few that comes nearest to staying the same (Anderson acceleration), which takes about a tenth of
+    the rounds on sparse graphs.  The loop ends within ``tolerance`` of the solution, relative to the total.
+    ``id`` and each pair of ``source`` and ``target`` must be unique.
+    """
+    sent = links.groupBy(F.col("source").alias("_sender")).agg(F.sum("weight").alias("_sent"))
+    shares = checkpointed(
+        links.join(sent, F.col("source") == F.col("_sender")).select(
+            "source", "target", (F.lit(damping) * F.col("weight") / F.col("_sent")).alias("share")
+        )
+    )
+    none = F.array().cast("array<double>")
+    state = nodes.select("id", F.lit(1.0).alias("score"), none.alias("guesses"), none.alias("misses"))
+    rounds = 0
+    while True:
+        received = (
+            shares.join(state.select("id", "score"), F.col("source") == F.col("id"))
+            .groupBy(F.col("target").alias("_receiver"))
+            .agg(F.sum(F.col("share") * F.col("score")).alias("_received"))
+        )
+        guess = 1 + F.coalesce("_received", F.lit(0.0))
+        rounds = min(rounds + 1, MIXED_ROUNDS)
+        # The latest come first.
+        state = checkpointed(
+            state.join(received, F.col("id") == F.col("_receiver"), "left").select(
+                "id",
+                F.slice(F.array_prepend("guesses", guess), 1, rounds).alias("guesses"),
+                F.slice(F.array_prepend("misses", guess - F.col("score")), 1, rounds).alias("misses"),
+            )
+        )
+        pairs = [(i, j) for i in range(rounds) for j in range(i + 1)]
+        total, missed, *sums = state.agg(
+            F.sum(F.col("guesses")[0]),
+            F.sum(F.abs(F.col("misses")[0])),
+            *[F.sum(F.col("misses")[i] * F.col("misses")[j]) for i, j in pairs],
+        ).first()
+        if total is None or missed <= tolerance * (1 - damping) * total:
+            return state.select("id", (F.col("guesses")[0] / F.lit(total)).alias("influence"))
+        product = dict(zip(pairs, sums))
+        weights = _mixing_weights(
+            [[product[max(i, j), min(i, j)] for j in range(rounds)] for i in range(rounds)]
+        )
+        state = state.withColumn("score", sum(F.col("guesses")[i] * w for i, w in enumerate(weights)))

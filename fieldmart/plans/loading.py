@@ -14,8 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from fieldmart.operators.compare import row_counts
+from fieldmart.operators.graph import checkpointed
 from fieldmart.plans import inputs
-from fieldmart.plans.models import all_birds, combine_checklists, daily_tickets, top_birds_by_year
+from fieldmart.plans.models import all_birds, combine_checklists, daily_tickets, read_birds, top_birds_by_year
 from fieldmart.session import new_run_id, warehouse_root
 from fieldmart.sources import archives as arc
 from fieldmart.sources import typed_csv
@@ -132,6 +134,35 @@ def replicate_new_events(store: TableStore, source: DataFrame) -> DataFrame:
     )
 
 
+def compare_loads(store: TableStore, routes: dict[str, tuple[DataFrame, DataFrame]]) -> DataFrame:
+    """Per table: rows of each of its two loads, rows that both have, and rows that only one has.
+
+    ``routes`` maps a table's name to its rows by route a and by route b.  Equal rows are matched one to one.
+    What is left over goes to table ``load_differences``, one line per distinct row with its number of copies.
+    """
+    counted = [
+        row_counts(a, b).select(F.lit(name).alias("table_name"), "*") for name, (a, b) in routes.items()
+    ]
+    counts = checkpointed(reduce(DataFrame.unionAll, counted))
+    surplus = F.col("in_first") - F.col("in_second")
+    left_over = counts.where(surplus != 0).select(
+        "table_name",
+        F.when(surplus > 0, "a").otherwise("b").alias("route"),
+        F.abs(surplus).alias("n_rows"),
+        F.transform("row", lambda text: F.regexp_replace(text, "^=", "")).alias("values"),
+    )
+    store.replace("load_differences", left_over, origin={"compared_tables": ",".join(routes)})
+    matched = F.least("in_first", "in_second")
+    found = counts.groupBy("table_name").agg(
+        F.sum("in_first").alias("rows_a"), F.sum("in_second").alias("rows_b"), F.sum(matched).alias("rows_equal")
+    )
+    # A table that is empty by both routes is compared too.
+    names = store.spark.createDataFrame([(name,) for name in routes], "table_name string")
+    return names.join(found, "table_name", "left").na.fill(0).select(
+        "*", (F.col("rows_a") - F.col("rows_equal")).alias("only_a"), (F.col("rows_b") - F.col("rows_equal")).alias("only_b")
+    )
+
+
 def _extracted(spark: SparkSession, tables_dir: str) -> DataFrame:
     archives = inputs.read_input(spark, tables_dir, inputs.ARCHIVES)
     members = arc.extract_archives(archives, landing_root(spark))
@@ -170,6 +201,16 @@ def run_load_checklists_with_schema(spark: SparkSession, tables_dir: str) -> Dat
     return load_checklists_with_schema(TableStore(spark), _extracted(spark, tables_dir))
 
 
+def run_compare_loads(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The models' input tables loaded from archives, compared with the Parquet tables."""
+    store, members = TableStore(spark), _extracted(spark, tables_dir)
+    return compare_loads(store, {
+        "species": (load_species_csv(store, members), inputs.read_input(spark, tables_dir, inputs.SPECIES)),
+        "sites": (load_sites_csv(store, members), inputs.read_input(spark, tables_dir, inputs.SITES)),
+        "birds": (combine_checklist_csvs(store, members), read_birds(spark, tables_dir)),
+    })
+
+
 def run_replicate_tickets(spark: SparkSession, tables_dir: str) -> DataFrame:
     return replicate(TableStore(spark), inputs.read_input(spark, tables_dir, inputs.TICKETS), inputs.TICKETS)
 

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fieldmart.functions.hashtags import hashtags
-from fieldmart.operators.graph import follow_to_root
+from fieldmart.operators.graph import checkpointed, follow_to_root, influence
 from fieldmart.plans import inputs
 from fieldmart.plans.reports import top_toots
 
@@ -120,6 +120,30 @@ def reply_thread_depth(toots: DataFrame) -> DataFrame:
     )
 
 
+def reply_influence(toots: DataFrame) -> DataFrame:
+    """Replies, repliers and influence of every account with a post.
+
+    An account has influence if its posts draw replies from accounts that have some.  Replies to an account's
+    own posts or to posts that are not in the table don't count.
+    """
+    posts = distinct_posts(toots).select("toot_id", "account_id", "in_reply_to_id")
+    answered = posts.select(F.col("toot_id").alias("_answered"), F.col("account_id").alias("target"))
+    links = checkpointed(
+        posts.join(answered, F.col("in_reply_to_id") == F.col("_answered"))
+        .where(F.col("account_id") != F.col("target"))
+        .groupBy(F.col("account_id").alias("source"), "target")
+        .agg(F.count("*").alias("weight"))
+    )
+    scores = influence(posts.select(F.col("account_id").alias("id")).distinct(), links)
+    replies = links.groupBy("target").agg(F.sum("weight").alias("replies"), F.count("*").alias("repliers"))
+    return scores.join(replies, F.col("id") == F.col("target"), "left").select(
+        F.col("id").alias("account_id"),
+        F.coalesce("replies", F.lit(0)).cast("bigint").alias("n_replies"),
+        F.coalesce("repliers", F.lit(0)).cast("bigint").alias("n_repliers"),
+        "influence",
+    )
+
+
 # -- jobs over a tables folder ------------------------------------------------------
 
 
@@ -147,6 +171,10 @@ def run_reply_thread_depth(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reply_thread_depth(_toots(spark, tables_dir))
 
 
+def run_reply_influence(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return reply_influence(_toots(spark, tables_dir))
+
+
 # -- reference SQL (DuckDB dialect), used as test oracles ---------------------------
 
 _POST_TAGS = r"""
