@@ -214,6 +214,38 @@ def test_notices_with_other_subjects_and_holders(spark, text, licenses):
     assert df.select(license_scan.find_licenses("text").alias("l")).first().l == licenses
 
 
+EVERYDAY_NOTICES = {
+    "License: MIT": ["MIT"],
+    '{"name": "owls", "license": "Apache-2.0"}': ["Apache-2.0"],
+    "# Owls\n\n## License\n\nMIT\n": ["MIT"],
+    "MIT License\n\nCopyright (c) 2020 Ann Owl": ["MIT"],
+    "Licensed under MIT": ["MIT"],
+    "Licensed under either of Apache License, Version 2.0 or MIT license": ["Apache-2.0", "MIT"],
+    "Licensed under either of\n * Apache License, Version 2.0\n   (LICENSE-APACHE or http://owls.example/LICENSE-2.0)\n"
+    " * MIT license (LICENSE-MIT or http://owls.example/MIT)\nat your option.": ["Apache-2.0", "MIT"],
+    "Dual licensed under the MIT and GPL-2.0 licenses.": ["MIT", "GPL-2.0-only"],
+    "SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+    "// SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0-or-later"],
+    "Distributed under the Boost Software License, Version 1.0.": ["BSL-1.0"],
+    "Released under the zlib license.": ["Zlib"],
+    "This is not released under the MIT License.": [],
+    "It isn't licensed under the MIT License or GPLv3; it is licensed under MPL 2.0.": ["MPL-2.0"],
+    "She was admitted to MIT and got her driving license.": [],
+}
+
+
+def test_everyday_notices(spark):
+    df = spark.createDataFrame([(text,) for text in EVERYDAY_NOTICES], "text string")
+    found = {r.text: r.found for r in df.select("text", license_scan.find_licenses("text").alias("found")).collect()}
+    assert found == EVERYDAY_NOTICES
+
+
+def test_text_under_its_name_is_one_statement(spark):
+    grant = ". ".join(license_scan.SENTENCES[n] for n in ("mit-grant", "mit-keep-notice"))
+    df = spark.createDataFrame([(f"The MIT License (MIT)\n\nCopyright (c) 2020 Ann Owl\n\n{grant}.",)], "text string")
+    assert df.select(license_scan.find_licenses("text")).first()[0] == ["MIT"]
+
+
 def test_endorsement_clause_may_name_any_holder(spark):
     names = ["bsd-conditions", "bsd-source", "bsd-binary", "bsd-endorsement"]
     text = ". ".join(license_scan.SENTENCES[n] for n in names)
