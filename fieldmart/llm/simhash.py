@@ -138,7 +138,11 @@ def crowded_cells(members: DataFrame, most: int) -> DataFrame:
 
 
 def compared(members: DataFrame) -> DataFrame:
-    """Links between cell mates at most ``MAX_BITS`` apart, each in its first shared grid."""
+    """Links between cell mates at most ``MAX_BITS`` apart, each in its first shared grid.
+
+    Each fingerprint has a row per grid, which Spark's size estimate leaves out.  The merge hint keeps
+    it from broadcasting all these rows through the driver.
+    """
     masks, skipped = _grids()
     a, b = members.alias("a"), members.alias("b")
     fp_a, fp_b = F.col("a.fp"), F.col("b.fp")
@@ -148,7 +152,7 @@ def compared(members: DataFrame) -> DataFrame:
         F.element_at(F.lit(skipped), number), lambda group: differing.bitwiseAND(group) != 0
     )
     return a.join(
-        b,
+        b.hint("merge"),
         (F.col("a.grid") == F.col("b.grid"))
         & (F.col("a.cell") == F.col("b.cell"))
         & (fp_a < fp_b)
@@ -190,7 +194,7 @@ def near_pairs(fingerprints: DataFrame, crowded: int = CROWDED) -> DataFrame:
     )
     nearest = midpoints.groupBy("midpoint").agg(F.min("fp").alias("src"))
     through = (
-        midpoints.join(nearest, "midpoint")
+        midpoints.join(nearest.hint("merge"), "midpoint")
         .where(F.col("src") != F.col("fp"))
         .select("src", F.col("fp").alias("dst"))
         .distinct()
