@@ -6,6 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+# Below this, every whole number has a double of its own.
+EXACT_IN_DOUBLE = float(1 << 53)
+
 
 def comparable(column: Column, data_type: T.DataType) -> Column:
     """Text that is the same for equal values of any type.
@@ -21,7 +24,16 @@ def comparable(column: Column, data_type: T.DataType) -> Column:
         exact = column.try_cast("decimal(38,0)")
         fraction = F.concat(F.lit("number "), column.cast("double").cast("string"))
         whole = F.coalesce(exact == column, F.lit(False))
-        return F.when(whole, F.concat(F.lit("="), exact.cast("string"))).otherwise(fraction)
+        text = F.when(whole, F.concat(F.lit("="), exact.cast("string"))).otherwise(fraction)
+        if isinstance(data_type, T.DecimalType):
+            return text
+        # Most numbers fit a bigint exactly or are fractions, which is much faster to tell.
+        short = column.try_cast("bigint")
+        return (
+            F.when(F.abs(column) >= EXACT_IN_DOUBLE, text)
+            .when(short == column, F.concat(F.lit("="), short.cast("string")))
+            .otherwise(fraction)
+        )
     return F.concat(F.lit(f"{data_type.simpleString()} "), column.cast("string"))
 
 

@@ -163,6 +163,29 @@ def test_csv_types_quotes_multiline_and_quarantine(spark):
     assert sorted(r.ID for r in kept.collect()) == ["007", "8"]
 
 
+def test_csv_files_are_read_side_by_side_each_with_its_own_types(spark):
+    d = tempfile.mkdtemp(prefix="csv-", dir="/tmp")
+    paths = [os.path.join(d, f"{i}.csv") for i in range(6)]
+    for i, path in enumerate(paths):
+        _write(path, f"ID,N,EMPTY\n00{i},{'1.50' if i == 1 else 'few' if i == 2 else '+7'},\n")
+    _write(paths[5], "CODE,N,EMPTY\n")
+    jobs = []
+    for some in (paths[:1], paths):
+        spark.sparkContext.setJobGroup(f"csv-{len(some)}", "reading CSV files")
+        read = combine_csv(spark, some, text_columns=("CODE",))
+        read.rows.collect()
+        jobs.append(len(spark.sparkContext.statusTracker().getJobIdsForGroup(f"csv-{len(some)}")))
+    assert jobs[0] == jobs[1]
+    # A file with a numeric column writes its numbers plainly where another file has text.
+    expected = [("0", "7", None), ("1", "1.5", None), ("2", "few", None), ("3", "7", None), ("4", "7", None)]
+    assert sorted(map(tuple, read.rows.collect())) == expected
+    twice = combine_csv(spark, [paths[0], paths[1], paths[0]]).rows
+    assert sorted(map(tuple, twice.collect())) == [(0, 7.0, None), (0, 7.0, None), (1, 1.5, None)]
+    _write(paths[5], "ID,N\n1,2\n")
+    with pytest.raises(ValueError):
+        combine_csv(spark, paths)
+
+
 def _zip(members):
     buf = io.BytesIO()
     with zipfile.ZipFile(buf, "w") as z:
