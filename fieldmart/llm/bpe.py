@@ -12,8 +12,8 @@ with the word before are still on the stack, so they are encoded once, however m
 begin with them.  A word's ids follow from its end by stepping back one last token at a time.
 
 Spark reads the texts in Arrow batches.  Each Python worker remembers the words it has
-encoded and forgets them when their number reaches a bound, so memory does not grow with
-the corpus.
+encoded, up to a bound, and forgets those that it has not met for longest, so memory does not
+grow with the corpus.  Decoding needs only the tokens' bytes and loads nothing else.
 
 Defined cases: a NULL text is empty and has no ids; special tokens written out in a text
 become their ids; a text may be of any length; repeated rows stay repeated.
@@ -23,7 +23,7 @@ from __future__ import annotations
 
 import json
 from functools import cache
-from itertools import chain
+from itertools import chain, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -36,7 +36,10 @@ from fieldmart.llm.tokenizer_files import BYTE_OF_SYMBOL, default_tokenizer
 from fieldmart.plans.inputs import read_input
 
 TOKENIZER_FILE = "byte_bpe_50k.json"
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 300_000
+REMEMBERED_PAIRS = 300_000
+# Texts that are encoded or decoded together.
+TEXTS_AT_ONCE = 512
 
 # The byte-level vocabulary's split of a text; merges never cross these boundaries.
 WORDS = regex.compile(
@@ -187,7 +190,10 @@ class Encoder:
         self.vocabulary = Vocabulary(path)
         special = "|".join(map(regex.escape, self.vocabulary.special))
         self.special = regex.compile(f"({special})") if special else None
+        self.path = path
+        # The words met lately, and those met before them.
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
 
     def split(self, text: str) -> list[str]:
         """The words of ``text``; special tokens written in it stay whole."""
@@ -198,19 +204,56 @@ class Encoder:
 
     def encode(self, texts: list[str]) -> list[np.ndarray]:
         """The ids of each text."""
-        if len(self.words) > REMEMBERED_WORDS:
-            self.words.clear()
-        packed, known = self.vocabulary.packed, self.words
+        if len(self.words) > REMEMBERED_WORDS // 2:
+            self.words, self.older = {}, self.words
+        if len(self.vocabulary.apart) > REMEMBERED_PAIRS:
+            self.vocabulary.apart.clear()
+        packed, known, older = self.vocabulary.packed, self.words, self.older
         known |= {text: packed[i] for text, i in self.vocabulary.special.items()}
         split = [self.split(text) for text in texts]
-        known |= encode_words(set(chain.from_iterable(split)) - known.keys(), self.vocabulary)
+        missing = set(chain.from_iterable(split)) - known.keys()
+        known |= {word: older[word] for word in missing & older.keys()}
+        known |= encode_words(missing - older.keys(), self.vocabulary)
         return [
             np.frombuffer(b"".join(map(known.__getitem__, words)), dtype="<i4") for words in split
         ]
 
     def decode(self, ids: list[int]) -> str:
         """The text that ``ids`` stand for; bytes that are no valid text become U+FFFD."""
-        return b"".join(map(self.vocabulary.tokens.__getitem__, ids)).decode("utf-8", "replace")
+        return decoder(self.path).decode(pa.array([ids], pa.list_(pa.int32())))[0].as_py()
+
+
+class Decoder:
+    """Decodes lists of ids; it holds nothing but the bytes of every token."""
+
+    def __init__(self, path: str) -> None:
+        with open(path, encoding="utf-8") as file:
+            content = json.load(file)
+        tokens = {
+            i: bytes(map(BYTE_OF_SYMBOL.__getitem__, token))
+            for token, i in content["model"]["vocab"].items()
+        }
+        tokens |= {t["id"]: t["content"].encode() for t in content["added_tokens"]}
+        self.tokens = pa.array([tokens.get(i) for i in range(max(tokens) + 1)], pa.binary())
+
+    def decode(self, rows: pa.ListArray) -> pa.Array:
+        """The text of each list of ids; bytes that are no valid text become U+FFFD."""
+        found = self.tokens.take(rows.flatten())
+        if found.null_count:
+            raise ValueError("there are ids that stand for no token")
+        _, offsets, data = found.buffers()
+        starts = np.frombuffer(offsets, np.int32) if len(found) else np.zeros(1, np.int32)
+        sizes = rows.value_lengths().fill_null(0).to_numpy()
+        ends = starts[np.cumsum([0, *sizes])].tolist()
+        content = memoryview(data or b"")
+        texts = [str(content[start:end], "utf-8", "replace") for start, end in pairwise(ends)]
+        return pa.array(texts, pa.string(), mask=rows.is_null().to_numpy(zero_copy_only=False))
+
+
+@cache
+def decoder(path: str) -> Decoder:
+    """The decoder of this Python worker, loaded once."""
+    return Decoder(path)
 
 
 @cache
@@ -225,8 +268,8 @@ def encode(text: Column | str, tokenizer_path: str) -> Column:
     @F.arrow_udf(IDS)
     def encoded(texts: pa.Array) -> pa.Array:
         parts = []
-        for at in range(0, len(texts), 512):
-            rows = [t or "" for t in texts.slice(at, 512).to_pylist()]
+        for at in range(0, len(texts), TEXTS_AT_ONCE):
+            rows = [t or "" for t in texts.slice(at, TEXTS_AT_ONCE).to_pylist()]
             ids = encoder(tokenizer_path).encode(rows)
             ends = np.cumsum([0, *map(len, ids)])
             parts.append(pa.ListArray.from_arrays(pa.array(ends, pa.int32()), np.concatenate(ids)))
@@ -241,8 +284,9 @@ def decode(ids: Column | str, tokenizer_path: str) -> Column:
 
     @F.arrow_udf(T.StringType())
     def decoded(rows: pa.Array) -> pa.Array:
-        back = encoder(tokenizer_path).decode
-        return pa.array([back(r.values.to_numpy().tolist()) if r.is_valid else None for r in rows], pa.string())
+        back = decoder(tokenizer_path).decode
+        parts = [back(rows.slice(at, TEXTS_AT_ONCE)) for at in range(0, len(rows), TEXTS_AT_ONCE)]
+        return pa.concat_arrays(parts) if parts else pa.array([], pa.string())
 
     return decoded(ids)
 

@@ -6,6 +6,7 @@ import os
 import random
 import textwrap
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -40,6 +41,31 @@ def test_trie_encoding_equals_the_tokenizer_library():
         assert encoder.decode(expected) == library.decode(expected, skip_special_tokens=False)
 
 
+def test_encoder_forgets_words_and_pairs_beyond_its_bounds(monkeypatch):
+    monkeypatch.setattr(bpe, "REMEMBERED_WORDS", 400, raising=False)
+    monkeypatch.setattr(bpe, "REMEMBERED_PAIRS", 400, raising=False)
+    path = default_tokenizer(bpe.TOKENIZER_FILE)
+    encoder, library = bpe.Encoder(path), Tokenizer.from_file(path)
+    random.seed(3)
+    for _ in range(60):
+        # Made-up words, some of them in every text.
+        text = " ".join(["owl", "jay", *("".join(random.choices("abcdefgh", k=7)) for _ in range(50))])
+        assert encoder.encode([text])[0].tolist() == library.encode(text, add_special_tokens=False).ids
+        assert len(encoder.words) + len(encoder.older) < 600
+        assert len(encoder.vocabulary.apart) < 1500
+
+
+def test_decoding_equals_the_tokenizer_library_for_rows_of_any_kind():
+    path = default_tokenizer(bpe.TOKENIZER_FILE)
+    library = Tokenizer.from_file(path)
+    # The ids 200 and 201 stand for single bytes, which are no valid text by themselves.
+    rows = [None, [], [200, 201, 5], *(library.encode(t, add_special_tokens=False).ids for t in ODD_TEXTS), None]
+    expected = [None if ids is None else library.decode(ids, skip_special_tokens=False) for ids in rows]
+    ids = pa.array(rows, pa.list_(pa.int32()))
+    assert bpe.decoder(path).decode(ids).to_pylist() == expected
+    assert bpe.decoder(path).decode(ids.slice(2, 5)).to_pylist() == expected[2:7]
+
+
 def test_word_tokenizer_equals_the_tokenizer_library():
     path = default_tokenizer("word_bpe_49k.json")
     ours, library = WordTokenizer(path), Tokenizer.from_file(path)
