@@ -127,10 +127,11 @@ def _block_items(texts: pa.Table) -> pa.Table:
 
 def _block_scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Both scores of every text of a block, from the answers for what the block listed."""
-    of_words = answers.filter(answers["word"].is_valid())
+    of_words = answers.select(["word", "value"]).filter(answers["word"].is_valid())
     log_of = dict(zip(of_words["word"].to_numpy(), of_words["value"].to_numpy().tolist()))
-    of_grams = answers.filter(answers["gram"].is_valid()).sort_by("gram")
+    of_grams = answers.select(["gram", "value"]).filter(answers["gram"].is_valid()).sort_by("gram")
     listed, logs = of_grams["gram"].to_numpy(), of_grams["value"].to_numpy()
+    del of_words, of_grams
     rows = []
     for text in texts["text"]:
         content = text.as_py().lower()
@@ -201,16 +202,17 @@ class Level:
         ]
 
 
-def build_levels(grams: np.ndarray, counts: np.ndarray, shallowest: int) -> tuple[list[Level], np.ndarray]:
-    """Levels from the deepest to ``shallowest`` over n-grams, and the bit of each decision.
+def build_levels(counts: pa.Table, decision: int, shallowest: int) -> tuple[list[Level], np.ndarray]:
+    """Levels from the deepest to ``shallowest`` over n-grams, and the bit that each n-gram decides.
 
-    Every n-gram stands for eight decisions, one for each bit of its last byte.
+    Every n-gram stands for eight decisions, one for each bit of its last byte.  No two of them share a
+    node, so each ``decision`` has levels of its own, an eighth of the memory at a time.
     """
-    symbol, context = grams & 255, grams >> 8 << 8
-    nodes = np.concatenate([context | 1 << level | symbol >> 8 - level for level in range(8)])
-    bits = np.concatenate([symbol >> 7 - level & 1 for level in range(8)])
-    repeated = np.tile(counts, 8)
-    level = Level(DEPTH, nodes, repeated * (1 - bits), repeated * bits, np.zeros(len(nodes)))
+    grams, seen = counts["gram"].to_numpy(), counts["n"].to_numpy()
+    symbol = grams & 255
+    nodes = grams >> 8 << 8 | 1 << decision | symbol >> 8 - decision
+    bits = symbol >> 7 - decision & 1
+    level = Level(DEPTH, nodes, seen * (1 - bits), seen * bits, np.zeros(len(nodes)))
     levels = [level]
     for depth in range(DEPTH - 1, shallowest - 1, -1):
         level = Level(depth, level.nodes, level.zeros, level.ones, level.log_mixed)
@@ -228,22 +230,25 @@ def mix(levels: list[Level], odds: list[np.ndarray], places: np.ndarray) -> list
 
 def _shard_summary(counts: pa.Table) -> pa.Table:
     """The nodes of the shard's trees at depth ``SHARD_DEPTH``, for the levels above."""
-    levels, _ = build_levels(counts["gram"].to_numpy(), counts["n"].to_numpy(), SHARD_DEPTH)
-    top = levels[-1]
-    return pa.table([top.nodes, top.zeros, top.ones, top.log_mixed], schema=SUMMARY)
+    parts = []
+    for decision in range(8):
+        top = build_levels(counts, decision, SHARD_DEPTH)[0][-1]
+        parts.append(pa.table([top.nodes, top.zeros, top.ones, top.log_mixed], schema=SUMMARY))
+    return pa.concat_tables(parts)
 
 
 def _shard_odds(shallow: tuple[np.ndarray, ...]):
     """Function from a shard's n-grams to the logarithm of each last byte's probability."""
 
     def probabilities(counts: pa.Table) -> pa.Table:
-        found = counts["gram"].to_numpy()
-        levels, bits = build_levels(found, counts["n"].to_numpy(), SHARD_DEPTH)
         nodes, *odds = shallow
-        places = np.searchsorted(nodes, levels[-1].nodes & ((1 << 8 * SHARD_DEPTH) - 1))
-        one = mix(levels, odds, places)[-1][levels[0].above]
-        chance = np.where(bits == 1, one, 1 - one)
-        return pa.table([found, np.log10(chance).reshape(8, -1).sum(axis=0)], schema=CHANCES)
+        logs = np.zeros(len(counts))
+        for decision in range(8):
+            levels, bits = build_levels(counts, decision, SHARD_DEPTH)
+            places = np.searchsorted(nodes, levels[-1].nodes & ((1 << 8 * SHARD_DEPTH) - 1))
+            one = mix(levels, odds, places)[-1][levels[0].above]
+            logs += np.log10(np.where(bits == 1, one, 1 - one))
+        return pa.table([counts["gram"], logs], schema=CHANCES)
 
     return probabilities
 

@@ -4,8 +4,11 @@ from __future__ import annotations
 
 import math
 import random
+import tracemalloc
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 from fieldmart.llm import context_tree
@@ -77,3 +80,14 @@ def test_without_training_texts_and_without_texts(spark):
     assert math.isclose(rows[None].score, -4 * 8 * math.log10(2)) and rows[None].base_score == 0
     assert rows[2].n_tokens == 1 and rows[2].n_known == rows[2].train_tokens == 0
     assert context_tree.score(docs.where("false"), F.lit(False)).count() == 0
+
+
+def test_weighting_a_shard_takes_little_memory_for_each_gram():
+    # Random bytes share few contexts, so there are about as many nodes as decisions.
+    grams = np.unique(np.random.default_rng(5).integers(0, 1 << 48, 100_000))
+    counts = pa.table({"gram": grams, "n": np.ones(len(grams), np.int64)})
+    tracemalloc.start()
+    context_tree._shard_summary(counts)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 600 * len(grams)
