@@ -42,6 +42,7 @@ BLOCK_BYTES = 32 << 20
 SHARD_DEPTH = 2
 SHARD_GRAMS = 1 << 18
 COUNT_AT_ONCE = 1 << 20
+LOOK_UP_AT_ONCE = 1 << 19
 
 # A byte that UTF-8 never uses marks the end of a text, and fills the contexts before its start.
 END = b"\xff"
@@ -125,6 +126,20 @@ def _block_items(texts: pa.Table) -> pa.Table:
     )
 
 
+def gram_sums(texts: list[np.ndarray], listed: np.ndarray, logs: np.ndarray) -> np.ndarray:
+    """For each of up to 65,536 texts, the sum of its n-grams' ``logs``; ``listed`` is sorted.
+
+    The n-grams of all texts are sorted together, each with its text's number in the lowest bits, so
+    that equal ones are looked up once.
+    """
+    number = np.repeat(np.arange(len(texts), dtype=np.uint64), [len(text) for text in texts])
+    both = np.sort(np.concatenate(texts).astype(np.uint64) << np.uint64(16) | number)
+    found = (both >> np.uint64(16)).astype(np.int64)
+    new = np.diff(found, prepend=-1) != 0
+    values = logs[np.searchsorted(listed, found[new])]
+    return np.bincount((both & np.uint64(0xFFFF)).astype(np.int64), values[np.cumsum(new) - 1], len(texts))
+
+
 def _block_scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
     """Both scores of every text of a block, from the answers for what the block listed."""
     of_words = answers.select(["word", "value"]).filter(answers["word"].is_valid())
@@ -132,15 +147,20 @@ def _block_scores(texts: pa.Table, answers: pa.Table) -> pa.Table:
     of_grams = answers.select(["gram", "value"]).filter(answers["gram"].is_valid()).sort_by("gram")
     listed, logs = of_grams["gram"].to_numpy(), of_grams["value"].to_numpy()
     del of_words, of_grams
-    rows = []
+    rows, sums, waiting, size = [], [], [], 0
     for text in texts["text"]:
         content = text.as_py().lower()
         known = list(map(log_of.__getitem__, (*content.split(), b"")))
-        # Sorted look-ups touch the table in order, which is several times faster.
-        places = np.searchsorted(listed, np.sort(grams(content)))
-        rows.append((len(known), len(known) - known.count(0.0), math.fsum(known), float(logs[places].sum())))
+        rows.append((len(known), len(known) - known.count(0.0), math.fsum(known)))
+        waiting.append(grams(content))
+        size += len(content) + 1
+        if size > LOOK_UP_AT_ONCE or len(waiting) == 1 << 16:
+            sums.append(gram_sums(waiting, listed, logs))
+            waiting, size = [], 0
+    if waiting:
+        sums.append(gram_sums(waiting, listed, logs))
     columns = [pa.array(column, field.type) for column, field in zip(zip(*rows), list(SCORES)[2:])]
-    return pa.table([texts["doc_id"], texts["held_out"], *columns], schema=SCORES)
+    return pa.table([texts["doc_id"], texts["held_out"], *columns, np.concatenate(sums)], schema=SCORES)
 
 
 def ddl(schema: pa.Schema) -> str:
