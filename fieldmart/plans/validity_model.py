@@ -1,11 +1,11 @@
 """Scoring observations by how likely they are to pass review.
 
-A gradient-boosted tree classifier (``pyspark.ml``) learns the validity flag from the
-other observation columns: the lenient count, species, subdivision, entry technique
-and method, effort, snow depth, half-days watched and month.  Rows whose flag does not
+A gradient-boosted tree classifier learns the validity flag from the other observation
+columns: the lenient count, species, subdivision, entry technique and method, effort,
+snow depth, half-days watched and month.  Rows whose flag does not
 read as true or false are scored but not learned from, and observations whose id ends
 in 0 are held out for the reported area under the ROC curve.  Training and scoring are
-distributed ``pyspark.ml`` stages; nothing is collected to the driver but the metric.
+distributed; the driver gets only category names, bin limits, sums by tree node, and the metric.
 """
 
 from __future__ import annotations
@@ -13,14 +13,13 @@ from __future__ import annotations
 from dataclasses import dataclass
 
 from pyspark.ml import Pipeline, PipelineModel
-from pyspark.ml.classification import GBTClassifier
 from pyspark.ml.evaluation import BinaryClassificationEvaluator
-from pyspark.ml.feature import StringIndexer, VectorAssembler
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.feature import StringIndexer
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fieldmart.functions.cleaning import lenient_bool, lenient_int
+from fieldmart.operators.boosted_trees import fit_boosted_trees
 from fieldmart.plans.models import read_birds
 from fieldmart.session import new_run_id, warehouse_root
 
@@ -79,29 +78,20 @@ def category_indexers() -> Pipeline:
     )
 
 
-def validity_classifier(n_bins: int = 32) -> Pipeline:
-    """Feature assembly and the boosted trees, given enough bins for every category."""
-    assembler = VectorAssembler(
-        inputCols=[f"{c}_idx" for c in CATEGORICAL] + NUMERIC, outputCol="features"
-    )
-    gbt = GBTClassifier(
-        labelCol="label", featuresCol="features", maxIter=40, maxDepth=5,
-        maxBins=n_bins, stepSize=0.1, seed=7,
-    )
-    return Pipeline(stages=[assembler, gbt])
-
-
 def fit_validity_model(train: DataFrame) -> PipelineModel:
     """Fit indexers, then the trees with as many bins as the largest category set.
 
-    Trees treat indexed columns as categorical and need a bin per category, so the bin
-    count follows the data instead of a fixed limit that a larger survey would exceed.
+    Every category has its own bin, and numbers get as many bins as the widest category
+    column, so the bin count follows the data.
     """
     indexers = category_indexers().fit(train)
     # One more index than labels: unseen values are kept under their own index.
-    widest = max(len(m.labelsArray[0]) + 1 for m in indexers.stages)
-    classifier = validity_classifier(max(32, widest)).fit(indexers.transform(train))
-    return PipelineModel(stages=[*indexers.stages, *classifier.stages])
+    sizes = {m.getOutputCol(): len(m.labelsArray[0]) + 1 for m in indexers.stages}
+    trees = fit_boosted_trees(
+        indexers.transform(train), "label", sizes, NUMERIC,
+        n_trees=40, depth=5, step=0.1, n_bins=max(32, *sizes.values()),
+    )
+    return PipelineModel(stages=[*indexers.stages, trees])
 
 
 def train_and_score(birds: DataFrame, model_root: str) -> ValidityResult:
@@ -112,14 +102,13 @@ def train_and_score(birds: DataFrame, model_root: str) -> ValidityResult:
     path = f"{model_root.rstrip('/')}/validity_model/{new_run_id()}"
     model.write().save(path)
     scored = model.transform(data)
-    p_valid = vector_to_array("probability")[1]
     held = scored.where(F.col("label").isNotNull() & F.col("held_out"))
     auc = None
     if held.select("label").distinct().count() == 2:
         auc = BinaryClassificationEvaluator(
-            labelCol="label", rawPredictionCol="rawPrediction", metricName="areaUnderROC"
+            labelCol="label", rawPredictionCol="probability", metricName="areaUnderROC"
         ).evaluate(held)
-    scores = scored.select("OBS_ID", p_valid.alias("p_valid"))
+    scores = scored.select("OBS_ID", F.col("probability").alias("p_valid"))
     return ValidityResult(scores, auc, path)
 
 
