@@ -2,10 +2,10 @@
 
 A gradient-boosted tree classifier learns the validity flag from the other observation
 columns: the lenient count, species, subdivision, entry technique and method, effort,
-snow depth, half-days watched and month.  Rows whose flag does not
-read as true or false are scored but not learned from, and observations whose id ends
-in 0 are held out for the reported area under the ROC curve.  Training and scoring are
-distributed; the driver gets only category names, bin limits, sums by tree node, and the metric.
+snow depth, half-days watched and month.  Rows whose flag does not read as true or false
+are scored but not learned from, and observations whose id ends in 0 are held out for the
+reported area under the ROC curve.  Training and scoring are distributed; the driver gets
+only category names, bin limits, sums by tree node, and the metric.
 """
 
 from __future__ import annotations
